@@ -88,3 +88,19 @@ def test_every_sql_has_a_job():
 def test_matches_reference_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     assert_same(JOBS[name](spark, data_dir), data_dir, SQL[name])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_bars_final_state(spark, data_root, scale):
+    from candela.streaming import trades as ST
+
+    data_dir = f"{data_root}/{scale}"
+    assert_same(ST.stream_bars_from_trades(spark, data_dir), data_dir, SQL["stream_bars_from_trades"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_extremes_final_state(spark, data_root, scale):
+    from candela.streaming import trades as ST
+
+    data_dir = f"{data_root}/{scale}"
+    assert_same(ST.stream_price_extremes(spark, data_dir), data_dir, SQL["stream_price_extremes"])
