@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from candela.functions.parse import (
     VOLUME_TYPE,
@@ -41,9 +42,14 @@ QUOTE_BAR_COLUMNS = ("symbol", "bar_start", "open", "high", "low", "close", "cha
 def _first_by_line(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Keep, per key, the values of the row with the lowest line_no.
 
-    A min over a struct led by line_no is an ordinary aggregate, so Spark
-    combines it map-side before the shuffle on the key.
+    Fixed-width values use min_by(value, line_no), which hash-aggregates;
+    text values need a min over a struct led by line_no, which sort-aggregates.
+    Either way the values of one chosen row are kept together, and only the
+    requested columns are read.
     """
+    fixed = all(not isinstance(df.schema[v].dataType, StringType) for v in values)
+    if fixed:
+        return df.groupBy(*keys).agg(*[F.min_by(v, "line_no").alias(v) for v in values])
     picked = F.min(F.struct("line_no", *values)).alias("_first")
     return (df.groupBy(*keys).agg(picked)
             .select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values]))
@@ -68,19 +74,22 @@ def typed_candle_lines(rows: DataFrame, prefix: str = CANDLE_PREFIX) -> DataFram
     )
 
 
-def candle_bars(rows: DataFrame, prefix: str = CANDLE_PREFIX,
-                keep_source_file: bool = False) -> DataFrame:
+def candle_bars(rows: DataFrame, prefix: str = CANDLE_PREFIX, keep_source_file: bool = False,
+                columns: list[str] | None = None) -> DataFrame:
     """Candle file lines to one typed bar per (symbol, bar_start).
 
     Lines whose period start does not parse (stray headers included) are
     dropped; a repeated (symbol, bar_start) keeps its lowest line_no.
+    `columns` limits the value columns carried (default: all bar columns).
     """
     typed = typed_candle_lines(rows, prefix).where(F.col("bar_start").isNotNull())
-    values = [c for c in CANDLE_BAR_COLUMNS if c not in ("symbol", "bar_start")]
-    if keep_source_file:
+    values = list(columns) if columns is not None else \
+        [c for c in CANDLE_BAR_COLUMNS if c not in ("symbol", "bar_start")]
+    if keep_source_file and "source_file" not in values:
         values.append("source_file")
-    return _first_by_line(typed, ["symbol", "bar_start"], values) \
-        .select(*CANDLE_BAR_COLUMNS, *(["source_file"] if keep_source_file else []))
+    out = ["symbol", "bar_start", *values] if columns is not None else \
+        [*CANDLE_BAR_COLUMNS, *(["source_file"] if keep_source_file else [])]
+    return _first_by_line(typed, ["symbol", "bar_start"], values).select(*out)
 
 
 def candle_line_rejects(rows: DataFrame) -> DataFrame:
@@ -137,11 +146,12 @@ def converted_quote_lines(staged: DataFrame) -> DataFrame:
     )
 
 
-def quote_bars(rows: DataFrame) -> DataFrame:
+def quote_bars(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Quote file lines to one typed bar per (symbol, bar_start).
 
     Impossible dates drop the line; a repeated (symbol, bar_start) keeps its
-    lowest line_no. The result does not depend on line order.
+    lowest line_no. The result does not depend on line order. `columns`
+    limits the value columns carried (default: open, high, low, close, change_text).
     """
     typed = rows.select(
         "line_no",
@@ -153,8 +163,8 @@ def quote_bars(rows: DataFrame) -> DataFrame:
         locale_decimal("ultimo").alias("close"),
         F.col("var_pct").alias("change_text"),
     ).where(F.col("bar_start").isNotNull())
-    return _first_by_line(typed, ["symbol", "bar_start"], [*OHLC, "change_text"]) \
-        .select(*QUOTE_BAR_COLUMNS)
+    values = list(columns) if columns is not None else [*OHLC, "change_text"]
+    return _first_by_line(typed, ["symbol", "bar_start"], values).select("symbol", "bar_start", *values)
 
 
 def unified_bars(candles: DataFrame, quotes: DataFrame) -> DataFrame:

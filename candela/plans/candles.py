@@ -14,10 +14,15 @@ from candela.sources.tables import read_table
 OHLC_OUT = ["symbol", "bar_start", "open", "high", "low", "close"]
 
 
-def load_candle_bars(spark: SparkSession, data_dir: str, keep_source_file: bool = False) -> DataFrame:
-    """Typed candle bars, one per (symbol, bar_start), from the candle_rows table."""
+def load_candle_bars(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+                     keep_source_file: bool = False) -> DataFrame:
+    """Typed candle bars, one per (symbol, bar_start), from the candle_rows table.
+
+    Pass the value columns a job needs so the scan reads only their sources.
+    """
     use_utc(spark)
-    return B.candle_bars(read_table(spark, data_dir, "candle_rows"), keep_source_file=keep_source_file)
+    return B.candle_bars(read_table(spark, data_dir, "candle_rows"), columns=columns,
+                         keep_source_file=keep_source_file)
 
 
 def normalize_candle_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,41 +51,41 @@ def validate_candle_rows(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def peak_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, its highest high, one row per bar that reached it."""
-    bars = load_candle_bars(spark, data_dir)
+    bars = load_candle_bars(spark, data_dir, ["high"])
     return S.rows_at_extreme(bars, "high", largest=True).select("symbol", F.col("high").alias("max_high"))
 
 
 def trough_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, its lowest low, one row per bar that reached it."""
-    bars = load_candle_bars(spark, data_dir)
+    bars = load_candle_bars(spark, data_dir, ["low"])
     return S.rows_at_extreme(bars, "low", largest=False).select("symbol", F.col("low").alias("min_low"))
 
 
 def lowest_close_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, its lowest close and the day of month of each bar that closed there."""
-    return S.lowest_close_days(load_candle_bars(spark, data_dir))
+    return S.lowest_close_days(load_candle_bars(spark, data_dir, ["close"]))
 
 
 def price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, whole-series max high, min low, max close and min close."""
-    return S.series_extremes(load_candle_bars(spark, data_dir))
+    return S.series_extremes(load_candle_bars(spark, data_dir, ["high", "low", "close"]))
 
 
 def avg_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.series_means(load_candle_bars(spark, data_dir), ["close"])
+    return S.series_means(load_candle_bars(spark, data_dir, ["close"]), ["close"])
 
 
 def avg_high(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.series_means(load_candle_bars(spark, data_dir), ["high"])
+    return S.series_means(load_candle_bars(spark, data_dir, ["high"]), ["high"])
 
 
 def avg_low(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.series_means(load_candle_bars(spark, data_dir), ["low"])
+    return S.series_means(load_candle_bars(spark, data_dir, ["low"]), ["low"])
 
 
 def avg_lowest_close_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol lowest closes averaged across symbols by day of month (ties all count)."""
-    return S.mean_lowest_close_by_day(S.lowest_close_days(load_candle_bars(spark, data_dir)))
+    return S.mean_lowest_close_by_day(S.lowest_close_days(load_candle_bars(spark, data_dir, ["close"])))
 
 
 def rank_by_peak(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -127,36 +132,36 @@ def rank_days_by_lowest_close(spark: SparkSession, data_dir: str, n: int = 20) -
 
 def series_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle bar's zero-based position in its series, oldest first."""
-    bars = load_candle_bars(spark, data_dir).select("symbol", "bar_start", "close")
+    bars = load_candle_bars(spark, data_dir, ["close"])
     return S.series_ordinal(bars, newest_first=False).select("symbol", "bar_start", "close", "idx")
 
 
 def candle_history_to_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, bars from the first through the first bar at the highest high."""
-    bars = load_candle_bars(spark, data_dir).select(*OHLC_OUT)
+    bars = load_candle_bars(spark, data_dir, list(B.OHLC))
     return S.history_to_extreme(bars, "high", largest=True).select(*OHLC_OUT)
 
 
 def candle_closes_at_or_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the bars closing at or above its exact mean close."""
-    bars = load_candle_bars(spark, data_dir).select("symbol", "bar_start", "close")
+    bars = load_candle_bars(spark, data_dir, ["close"])
     return S.at_or_above_mean(bars, "close").select("symbol", "bar_start", "close")
 
 
 def candle_avg_close_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and calendar month, the exact mean close."""
-    return S.monthly_means(load_candle_bars(spark, data_dir))
+    return S.monthly_means(load_candle_bars(spark, data_dir, ["close"]))
 
 
 def candle_bars_at_min_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the full bars at its lowest close (ties kept)."""
-    bars = load_candle_bars(spark, data_dir).select(*OHLC_OUT)
+    bars = load_candle_bars(spark, data_dir, list(B.OHLC))
     return S.rows_at_extreme(bars, "close", largest=False).select(*OHLC_OUT)
 
 
 def first_bars_per_symbol(spark: SparkSession, data_dir: str,
                           start: str = "2021-01-01T00:00:00Z", n: int = 100) -> DataFrame:
     """Per symbol, the n earliest bars at or after `start`."""
-    bars = (load_candle_bars(spark, data_dir).select(*OHLC_OUT)
+    bars = (load_candle_bars(spark, data_dir, list(B.OHLC))
             .where(F.col("bar_start") >= F.lit(start).cast("timestamp")))
     return S.top_n_per_series(bars, [F.col("bar_start").asc()], n).select(*OHLC_OUT)

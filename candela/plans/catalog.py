@@ -63,8 +63,9 @@ def _pair_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candle bars whose file is exactly '<chosen symbol_id>.csv'."""
     pairs = select_new_pairs(spark, data_dir).select(
         F.concat("symbol_id", F.lit(".csv")).alias("source_file"), "symbol_id")
-    bars = candle_bars(read_table(spark, data_dir, "candle_rows"), keep_source_file=True)
-    return bars.drop("symbol_id").join(pairs, "source_file")
+    bars = candle_bars(read_table(spark, data_dir, "candle_rows"), keep_source_file=True,
+                       columns=["open", "high", "low", "close"])
+    return bars.join(pairs, "source_file")
 
 
 def candles_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,13 @@ BAR_DETAIL = ["symbol", "bar_start", "idx", "open", "high", "low", "close", "cha
               "year", "month", "day"]
 
 
-def load_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed quote bars with idx (newest first), one per (symbol, bar_start)."""
+def load_quote_bars(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Typed quote bars with idx (newest first), one per (symbol, bar_start).
+
+    Pass the value columns a job needs so the scan reads only their sources.
+    """
     use_utc(spark)
-    bars = B.quote_bars(read_table(spark, data_dir, "quote_rows"))
+    bars = B.quote_bars(read_table(spark, data_dir, "quote_rows"), columns)
     return S.series_ordinal(bars, newest_first=True)
 
 
@@ -60,8 +63,8 @@ def unified_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write one bars table holding both feeds, labelled candle or quote."""
     use_utc(spark)
     out = out_dir or new_run_dir(spark, "unified_bars")
-    candles = B.candle_bars(read_table(spark, data_dir, "candle_rows"))
-    quotes = B.quote_bars(read_table(spark, data_dir, "quote_rows"))
+    candles = B.candle_bars(read_table(spark, data_dir, "candle_rows"), columns=list(B.OHLC))
+    quotes = B.quote_bars(read_table(spark, data_dir, "quote_rows"), list(B.OHLC))
     write_table(B.unified_bars(candles, quotes), f"{out}/bars", partition_by=["feed"])
     return spark.read.parquet(f"{out}/bars").select("feed", "symbol", "bar_start", *B.OHLC)
 
@@ -94,25 +97,25 @@ def history_to_trough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closes_at_or_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument, the days closing at or above its exact mean close."""
-    rows = S.at_or_above_mean(load_quote_bars(spark, data_dir), "close")
+    rows = S.at_or_above_mean(load_quote_bars(spark, data_dir, ["close"]), "close")
     return B.with_calendar(rows).select("symbol", "bar_start", "idx", "year", "month", "day", "close")
 
 
 def avg_close_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.series_means(B.quote_bars(_rows(spark, data_dir)), ["close"])
+    return S.series_means(B.quote_bars(_rows(spark, data_dir), ["close"]), ["close"])
 
 
 def avg_close_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.monthly_means(B.quote_bars(_rows(spark, data_dir)))
+    return S.monthly_means(B.quote_bars(_rows(spark, data_dir), ["close"]))
 
 
 def quote_price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.series_extremes(B.quote_bars(_rows(spark, data_dir)))
+    return S.series_extremes(B.quote_bars(_rows(spark, data_dir), ["high", "low", "close"]))
 
 
 def rank_instruments_by_peak(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Instruments by their highest high, top n."""
-    peaks = (B.quote_bars(_rows(spark, data_dir)).groupBy("symbol")
+    peaks = (B.quote_bars(_rows(spark, data_dir), ["high"]).groupBy("symbol")
              .agg(F.max("high").alias("max_high")).where(F.col("max_high").isNotNull()))
     return S.top_n(peaks, [F.col("max_high").desc(), F.col("symbol").asc()], n) \
         .select("position", "symbol", "max_high")
@@ -120,28 +123,28 @@ def rank_instruments_by_peak(spark: SparkSession, data_dir: str, n: int = 20) ->
 
 def recent_closes_above_mean(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per instrument, the n most recent days closing at or above its mean close."""
-    rows = S.at_or_above_mean(load_quote_bars(spark, data_dir), "close")
+    rows = S.at_or_above_mean(load_quote_bars(spark, data_dir, ["close"]), "close")
     return S.top_n_per_series(rows, [F.col("bar_start").desc()], n) \
         .select("symbol", "position", "bar_start", "idx", "close")
 
 
 def recent_monthly_avg_close(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per instrument, the mean close of its n most recent calendar months, newest first."""
-    months = S.monthly_means(B.quote_bars(_rows(spark, data_dir)))
+    months = S.monthly_means(B.quote_bars(_rows(spark, data_dir), ["close"]))
     return S.top_n_per_series(months, [F.col("year").desc(), F.col("month").desc()], n) \
         .select("symbol", "position", "year", "month", "avg_close")
 
 
 def recent_history_to_peak(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per instrument, the n bars up to and including the first highest high, newest first."""
-    rows = S.history_to_extreme(B.quote_bars(_rows(spark, data_dir)), "high", largest=True)
+    rows = S.history_to_extreme(B.quote_bars(_rows(spark, data_dir), ["high", "close"]), "high", largest=True)
     return S.top_n_per_series(rows, [F.col("bar_start").desc()], n) \
         .select("symbol", "position", "bar_start", "high", "close")
 
 
 def recent_history_to_trough(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per instrument, the n bars up to and including the first lowest low, newest first."""
-    rows = S.history_to_extreme(B.quote_bars(_rows(spark, data_dir)), "low", largest=False)
+    rows = S.history_to_extreme(B.quote_bars(_rows(spark, data_dir), ["low", "close"]), "low", largest=False)
     return S.top_n_per_series(rows, [F.col("bar_start").desc()], n) \
         .select("symbol", "position", "bar_start", "low", "close")
 

@@ -70,13 +70,13 @@ def averages_parts(bars: DataFrame, n: int = 20) -> list[DataFrame]:
 
 def symbol_extremes_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """First comparison run: top peaks, bottom troughs, every symbol's mean close."""
-    bars = load_candle_bars(spark, data_dir).select("symbol", "bar_start", *B.OHLC).checkpoint()
+    bars = load_candle_bars(spark, data_dir, list(B.OHLC)).checkpoint()
     return _stack(extremes_parts(bars, n)).select("result", "position", "symbol", "value")
 
 
 def symbol_averages_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Second comparison run: mean highs, mean lows, lowest closes and day averages."""
-    bars = load_candle_bars(spark, data_dir).select("symbol", "bar_start", *B.OHLC).checkpoint()
+    bars = load_candle_bars(spark, data_dir, list(B.OHLC)).checkpoint()
     return _stack(averages_parts(bars, n)).select(*SYMBOL_REPORT_COLUMNS)
 
 
@@ -92,7 +92,8 @@ def report_bars(spark: SparkSession, data_dir: str, start: str = HISTORY_START)
                           "bar_start", *B.OHLC))
     pairs = select_new_pairs(spark, data_dir).select(
         F.concat("symbol_id", F.lit(".csv")).alias("source_file"))
-    files = (B.candle_bars(read_table(spark, data_dir, "candle_rows"), keep_source_file=True)
+    files = (B.candle_bars(read_table(spark, data_dir, "candle_rows"), keep_source_file=True,
+                           columns=list(B.OHLC))
              .join(pairs, "source_file", "left_semi")
              .where(F.col("bar_start") >= F.lit(start).cast("timestamp")))
     files = S.top_n_per_series(files, [F.col("bar_start").asc()], 1000) \
