@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import bars as B
 from candela.operators import series as S
-from candela.session import new_run_dir, use_utc
+from candela.session import materialize, new_run_dir, use_utc
 from candela.sources.sinks import write_table
 from candela.sources.tables import read_table
 
@@ -132,13 +132,13 @@ def rank_days_by_lowest_close(spark: SparkSession, data_dir: str, n: int = 20) -
 
 def series_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle bar's zero-based position in its series, oldest first."""
-    bars = load_candle_bars(spark, data_dir, ["close"])
+    bars = materialize(spark, load_candle_bars(spark, data_dir, ["close"]), "candle_bars")
     return S.series_ordinal(bars, newest_first=False).select("symbol", "bar_start", "close", "idx")
 
 
 def candle_history_to_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, bars from the first through the first bar at the highest high."""
-    bars = load_candle_bars(spark, data_dir, list(B.OHLC))
+    bars = materialize(spark, load_candle_bars(spark, data_dir, list(B.OHLC)), "candle_bars")
     return S.history_to_extreme(bars, "high", largest=True).select(*OHLC_OUT)
 
 
@@ -155,7 +155,7 @@ def candle_avg_close_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_bars_at_min_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the full bars at its lowest close (ties kept)."""
-    bars = load_candle_bars(spark, data_dir, list(B.OHLC))
+    bars = materialize(spark, load_candle_bars(spark, data_dir, list(B.OHLC)), "candle_bars")
     return S.rows_at_extreme(bars, "close", largest=False).select(*OHLC_OUT)
 
 

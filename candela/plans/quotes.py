@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import bars as B
 from candela.operators import series as S
-from candela.session import new_run_dir, use_utc
+from candela.session import materialize, new_run_dir, use_utc
 from candela.sources.sinks import write_staged_quotes, write_table
 from candela.sources.tables import read_table
 
@@ -25,8 +25,8 @@ def load_quote_bars(spark: SparkSession, data_dir: str, columns: list[str] | Non
     Pass the value columns a job needs so the scan reads only their sources.
     """
     use_utc(spark)
-    bars = B.quote_bars(read_table(spark, data_dir, "quote_rows"), columns)
-    return S.series_ordinal(bars, newest_first=True)
+    bars = materialize(spark, B.quote_bars(read_table(spark, data_dir, "quote_rows"), columns), "quote_bars")
+    return materialize(spark, S.series_ordinal(bars, newest_first=True), "quote_bars_indexed")
 
 
 def _detail(df: DataFrame) -> DataFrame:
@@ -137,14 +137,16 @@ def recent_monthly_avg_close(spark: SparkSession, data_dir: str, n: int = 20) ->
 
 def recent_history_to_peak(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per instrument, the n bars up to and including the first highest high, newest first."""
-    rows = S.history_to_extreme(B.quote_bars(_rows(spark, data_dir), ["high", "close"]), "high", largest=True)
+    bars = materialize(spark, B.quote_bars(_rows(spark, data_dir), ["high", "close"]), "quote_bars")
+    rows = S.history_to_extreme(bars, "high", largest=True)
     return S.top_n_per_series(rows, [F.col("bar_start").desc()], n) \
         .select("symbol", "position", "bar_start", "high", "close")
 
 
 def recent_history_to_trough(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per instrument, the n bars up to and including the first lowest low, newest first."""
-    rows = S.history_to_extreme(B.quote_bars(_rows(spark, data_dir), ["low", "close"]), "low", largest=False)
+    bars = materialize(spark, B.quote_bars(_rows(spark, data_dir), ["low", "close"]), "quote_bars")
+    rows = S.history_to_extreme(bars, "low", largest=False)
     return S.top_n_per_series(rows, [F.col("bar_start").desc()], n) \
         .select("symbol", "position", "bar_start", "low", "close")
 

@@ -1,7 +1,7 @@
 """End-to-end reports: several comparisons stacked into one labelled result.
 
 Reports that derive many results from one bars table write that table once
-(checkpoint into the shared folder) so each result reads it instead of
+(materialized in the shared folder) so each result reads it instead of
 re-running the normalization, and a lost executor does not recompute it.
 """
 
@@ -19,7 +19,7 @@ from candela.operators import series as S
 from candela.plans.candles import load_candle_bars
 from candela.plans.catalog import HISTORY_START, select_new_pairs, selected_history
 from candela.plans.quotes import load_quote_bars
-from candela.session import use_utc
+from candela.session import materialize, use_utc
 from candela.sources.tables import read_table
 
 SYMBOL_REPORT_COLUMNS = ["result", "position", "symbol", "day", "value"]
@@ -70,13 +70,13 @@ def averages_parts(bars: DataFrame, n: int = 20) -> list[DataFrame]:
 
 def symbol_extremes_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """First comparison run: top peaks, bottom troughs, every symbol's mean close."""
-    bars = load_candle_bars(spark, data_dir, list(B.OHLC)).checkpoint()
+    bars = materialize(spark, load_candle_bars(spark, data_dir, list(B.OHLC)), "candle_bars")
     return _stack(extremes_parts(bars, n)).select("result", "position", "symbol", "value")
 
 
 def symbol_averages_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Second comparison run: mean highs, mean lows, lowest closes and day averages."""
-    bars = load_candle_bars(spark, data_dir, list(B.OHLC)).checkpoint()
+    bars = materialize(spark, load_candle_bars(spark, data_dir, list(B.OHLC)), "candle_bars")
     return _stack(averages_parts(bars, n)).select(*SYMBOL_REPORT_COLUMNS)
 
 
@@ -104,7 +104,7 @@ def report_bars(spark: SparkSession, data_dir: str, start: str = HISTORY_START)
 
 def candle_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Candle comparison end to end: pick new pairs, bound their history, seven comparisons."""
-    bars = report_bars(spark, data_dir).checkpoint()
+    bars = materialize(spark, report_bars(spark, data_dir), "report_bars")
     return _stack([*extremes_parts(bars, n), *averages_parts(bars, n)]).select(*SYMBOL_REPORT_COLUMNS)
 
 
@@ -122,7 +122,7 @@ def _quote_rows(df: DataFrame, result: str, n: int, order=None) -> DataFrame:
 
 def quote_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Quote analysis end to end: nine result tables per instrument, each cut to n rows."""
-    bars = load_quote_bars(spark, data_dir).checkpoint()
+    bars = load_quote_bars(spark, data_dir)
     blank = {c: F.lit(None) for c in ("bar_start", "idx", "day", "open", "high", "low", "close",
                                        "change_text")}
     mean = S.series_means(bars, ["close"]).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -55,3 +55,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared root."""
     return f"{shared_root(spark)}/candela/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write `df` once below the shared folder and read it back.
+
+    Used where a job reads the same derived table from several branches that
+    need different columns (so their shuffles cannot be reused): the raw
+    scan and its shuffle then run once, branches read a compact columnar
+    table, and the lineage is cut, so a lost executor does not recompute it.
+    """
+    path = f"{new_run_dir(spark, job)}/stage"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
