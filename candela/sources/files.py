@@ -34,7 +34,7 @@ def file_name():
 
 def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(source_file, header, line_no, line) for every data line of every file in `folder`."""
-    files = (spark.read.option("wholetext", True).text(folder)
+    files = (spark.read.text(folder, wholetext=True)
              .select(file_name().alias("source_file"),
                      F.split(F.regexp_replace("value", "\r", ""), "\n").alias("_lines")))
     body = F.filter(F.slice("_lines", 2, 1 << 30), lambda s: s != "")
@@ -48,11 +48,10 @@ def _fields_by_header(lines: DataFrame) -> DataFrame:
     """Parse header and line as CSV and bind fields to header names, file by file."""
     names = F.from_csv("header", _FIELDS_SCHEMA)
     values = F.from_csv("line", _FIELDS_SCHEMA)
-    pairs = F.map_from_arrays(
-        F.array(*[names[f"c{i}"] for i in range(_MAX_FIELDS)]),
-        F.array(*[values[f"c{i}"] for i in range(_MAX_FIELDS)]))
-    return lines.select("source_file", "line_no",
-                        F.map_filter(pairs, lambda k, v: k.isNotNull()).alias("_f"))
+    entries = F.array(*[F.struct(names[f"c{i}"].alias("k"), values[f"c{i}"].alias("v"))
+                        for i in range(_MAX_FIELDS)])
+    named = F.filter(entries, lambda e: e["k"].isNotNull())
+    return lines.select("source_file", "line_no", F.map_from_entries(named).alias("_f"))
 
 
 def scan_candle_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +77,7 @@ def scan_catalog_json(spark: SparkSession, folder: str) -> DataFrame:
     record = ("array<struct<symbol_id:string, exchange_id:string, symbol_type:string, "
               "asset_id_base:string, asset_id_quote:string, data_start:string, data_end:string, "
               "volume_1day_usd:double>>")
-    files = spark.read.option("wholetext", True).text(folder).select(
+    files = spark.read.text(folder, wholetext=True).select(
         F.regexp_replace(file_name(), r"\.json$", "").alias("exchange"),
         F.when(F.json_array_length("value").isNotNull(), F.from_json("value", record)).alias("_a"))
     return files.select("exchange", F.posexplode("_a").alias("pos", "_r")).select(
@@ -88,10 +87,25 @@ def scan_catalog_json(spark: SparkSession, folder: str) -> DataFrame:
 def scan_candle_json(spark: SparkSession, folder: str) -> DataFrame:
     """Saved candle history arrays, one <symbol_id>.json each, as candle line rows."""
     fields = ", ".join(f"{c}:string" for c in CANDLE_FILE_COLUMNS)
-    files = spark.read.option("wholetext", True).text(folder).select(
+    files = spark.read.text(folder, wholetext=True).select(
         F.regexp_replace(file_name(), r"\.json$", ".csv").alias("source_file"),
         F.when(F.json_array_length("value").isNotNull(),
                F.from_json("value", f"array<struct<{fields}>>")).alias("_a"))
     return files.select("source_file", F.posexplode("_a").alias("_p", "_r")).select(
         "source_file", (F.col("_p") + 1).cast("bigint").alias("line_no"),
         *[F.col(f"_r.{c}").alias(c) for c in CANDLE_FILE_COLUMNS])
+
+
+STAGED_QUOTE_SCHEMA = ("idx bigint, fecha string, ultimo string, apertura string, maximo string, "
+                       "minimo string, var string, year int, month int, day int")
+
+
+def scan_staged_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Read back staged quote files written per instrument (symbol=<name>/ folders).
+
+    The instrument comes from the folder name, so a query for one instrument
+    reads only its folder.
+    """
+    return (spark.read.schema(f"{STAGED_QUOTE_SCHEMA}, symbol string").option("header", True)
+            .csv(folder)
+            .select("symbol", *[c.split()[0] for c in STAGED_QUOTE_SCHEMA.split(", ")]))
