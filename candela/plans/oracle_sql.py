@@ -491,7 +491,8 @@ SELECT response_id, symbol_id, status_code, reason FROM (
   SELECT response_id, symbol_id, status_code,
          CASE WHEN status_code <> 200 THEN 'status'
               WHEN NOT (json_valid(body) AND json_type(body) = 'ARRAY') THEN 'invalid_body'
-              WHEN json_array_length(body) = 0 THEN 'empty' END AS reason
+              WHEN json_array_length(CASE WHEN json_valid(body) THEN body ELSE '[0]' END) = 0
+                   THEN 'empty' END AS reason
   FROM history_responses) r
 WHERE reason IS NOT NULL"""
 

@@ -48,7 +48,7 @@ def convert_quote_numbers(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or new_run_dir(spark, "convert_quote_numbers")
     converted = B.converted_quote_lines(B.staged_quote_lines(read_table(spark, data_dir, "quote_rows")))
     write_table(converted, f"{out}/converted", mode="overwrite", partition_by=["symbol"])
-    return spark.read.parquet(f"{out}/converted").select(*converted.columns)
+    return spark.read.schema(converted.schema).parquet(f"{out}/converted").select(*converted.columns)
 
 
 def normalize_quote_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,8 +65,9 @@ def unified_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = out_dir or new_run_dir(spark, "unified_bars")
     candles = B.candle_bars(read_table(spark, data_dir, "candle_rows"), columns=list(B.OHLC))
     quotes = B.quote_bars(read_table(spark, data_dir, "quote_rows"), list(B.OHLC))
-    write_table(B.unified_bars(candles, quotes), f"{out}/bars", partition_by=["feed"])
-    return spark.read.parquet(f"{out}/bars").select("feed", "symbol", "bar_start", *B.OHLC)
+    both = B.unified_bars(candles, quotes)
+    write_table(both, f"{out}/bars", partition_by=["feed"])
+    return spark.read.schema(both.schema).parquet(f"{out}/bars").select(*both.columns)
 
 
 def bars_at_max_close(spark: SparkSession, data_dir: str) -> DataFrame:
