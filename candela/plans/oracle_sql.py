@@ -87,7 +87,9 @@ bars AS (
 
 DAILY_TRADE_BARS = _trade_bars("day", "1 DAY")
 
-_VALID = "status_code = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'"
+# json_type fails on malformed text and DuckDB does not short-circuit AND, so guard its input.
+_IS_ARRAY = "coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY', false)"
+_VALID = f"status_code = 200 AND {_IS_ARRAY}"
 
 HISTORY_BARS = f"""
 history_bars AS (
@@ -486,11 +488,11 @@ SELECT response_id, symbol_id, period_id, fetched_at, bar_start, bar_end, first_
        last_trade_at, open, high, low, close, volume, trades
 FROM history_bars"""
 
-FAILED_HISTORY_REQUESTS_SQL = """
+FAILED_HISTORY_REQUESTS_SQL = f"""
 SELECT response_id, symbol_id, status_code, reason FROM (
   SELECT response_id, symbol_id, status_code,
          CASE WHEN status_code <> 200 THEN 'status'
-              WHEN NOT (json_valid(body) AND json_type(body) = 'ARRAY') THEN 'invalid_body'
+              WHEN NOT {_IS_ARRAY} THEN 'invalid_body'
               WHEN json_array_length(CASE WHEN json_valid(body) THEN body ELSE '[0]' END) = 0
                    THEN 'empty' END AS reason
   FROM history_responses) r
