@@ -12,9 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.functions.parse import exact_mean
 from candela.operators import bars as B
-from candela.operators import history as H
 from candela.operators import series as S
 from candela.plans.candles import load_candle_bars
 from candela.plans.catalog import HISTORY_START, select_new_pairs, selected_history
