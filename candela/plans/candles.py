@@ -11,6 +11,33 @@ from candela.session import materialize, new_run_dir, use_utc
 from candela.sources.sinks import write_table
 from candela.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), for the command line.
+JOBS = (
+    "normalize_candle_files",
+    "validate_candle_rows",
+    "peak_high",
+    "trough_low",
+    "lowest_close_day",
+    "price_extremes",
+    "avg_close",
+    "avg_high",
+    "avg_low",
+    "avg_lowest_close_by_day",
+    "rank_by_peak",
+    "rank_by_trough",
+    "rank_by_avg_high",
+    "rank_by_avg_low",
+    "rank_by_lowest_close",
+    "rank_days_by_lowest_close",
+    "series_row_index",
+    "candle_history_to_peak",
+    "candle_closes_at_or_above_mean",
+    "candle_avg_close_monthly",
+    "candle_bars_at_min_close",
+    "first_bars_per_symbol",
+)
+
+
 OHLC_OUT = ["symbol", "bar_start", "open", "high", "low", "close"]
 
 

@@ -13,6 +13,21 @@ from candela.session import new_run_dir, use_utc
 from candela.sources.sinks import write_candle_files, write_catalog_export, write_table
 from candela.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), for the command line.
+JOBS = (
+    "export_symbol_catalog",
+    "select_new_pairs",
+    "pairs_by_base",
+    "catalog_incomplete_records",
+    "candles_for_pairs",
+    "avg_close_of_new_pairs",
+    "flatten_history_responses",
+    "failed_history_requests",
+    "download_selected_history",
+    "acquire_market_data",
+)
+
+
 HISTORY_START = "2021-01-01T00:00:00Z"
 HISTORY_PERIOD = "1DAY"
 DOWNLOAD_COLUMNS = ["symbol_id", *H.HISTORY_BAR_COLUMNS]

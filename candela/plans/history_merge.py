@@ -21,6 +21,12 @@ from candela.operators import history as H
 from candela.session import new_run_dir, use_utc
 from candela.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), for the command line.
+JOBS = (
+    "upsert_candle_history",
+)
+
+
 KEY = ("symbol_id", "period_id", "bar_start")
 MERGED_COLUMNS = ("symbol_id", "period_id", *H.HISTORY_BAR_COLUMNS, "response_id")
 

@@ -15,6 +15,30 @@ from candela.session import materialize, new_run_dir, use_utc
 from candela.sources.sinks import write_staged_quotes, write_table
 from candela.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), for the command line.
+JOBS = (
+    "stage_quote_files",
+    "convert_quote_numbers",
+    "normalize_quote_files",
+    "unified_bars",
+    "bars_at_max_close",
+    "bars_at_min_close",
+    "bars_at_max_high",
+    "bars_at_min_low",
+    "history_to_peak",
+    "history_to_trough",
+    "closes_at_or_above_mean",
+    "avg_close_all_time",
+    "avg_close_monthly",
+    "quote_price_extremes",
+    "rank_instruments_by_peak",
+    "recent_closes_above_mean",
+    "recent_monthly_avg_close",
+    "recent_history_to_peak",
+    "recent_history_to_trough",
+)
+
+
 BAR_DETAIL = ["symbol", "bar_start", "idx", "open", "high", "low", "close", "change_text",
               "year", "month", "day"]
 

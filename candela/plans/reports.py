@@ -20,6 +20,15 @@ from candela.plans.quotes import load_quote_bars
 from candela.session import materialize, use_utc
 from candela.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), for the command line.
+JOBS = (
+    "symbol_extremes_report",
+    "symbol_averages_report",
+    "candle_report",
+    "quote_report",
+)
+
+
 SYMBOL_REPORT_COLUMNS = ["result", "position", "symbol", "day", "value"]
 
 

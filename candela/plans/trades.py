@@ -12,6 +12,19 @@ from candela.session import new_run_dir, use_utc
 from candela.sources.sinks import write_table
 from candela.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), for the command line.
+JOBS = (
+    "dedupe_trade_ticks",
+    "daily_bars_from_trades",
+    "hourly_bars_from_trades",
+    "monthly_bars_from_trades",
+    "rank_peaks_from_trades",
+    "rank_troughs_from_trades",
+    "avg_daily_close_from_trades",
+    "avg_lowest_close_by_day_from_trades",
+)
+
+
 
 def load_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades with each trade_id once (the earliest delivery)."""

@@ -68,3 +68,11 @@ def test_sql_over_bars_matches_the_operator(spark, data_root):
     via_sql = sql_over_bars(spark, bars, "SELECT symbol, high FROM {bars} b WHERE b.high = "
                                          "(SELECT max(high) FROM {bars} x WHERE x.symbol = b.symbol)")
     assert bag(via_sql.collect()) == bag(S.rows_at_extreme(bars, "high", True).select("symbol", "high").collect())
+
+
+def test_command_line_knows_every_job():
+    from candela.jobs import all_jobs
+
+    jobs = all_jobs()
+    assert len(jobs) == 66
+    assert {"peak_high", "quote_report", "stream_bars_from_trades", "upsert_candle_history"} <= set(jobs)
