@@ -49,7 +49,11 @@ def write_candle_files(bars: DataFrame, folder: str) -> None:
 
 
 def write_staged_quotes(staged: DataFrame, folder: str, mode: str) -> None:
-    """One staged CSV folder per instrument (symbol=<name>/), lines in file order."""
-    (staged.repartition("symbol").sortWithinPartitions("symbol", "idx")
+    """One staged CSV folder per instrument (symbol=<name>/), lines in file order.
+
+    Range partitioning on (symbol, idx) lets a long history span several
+    tasks; each writes an ordered run of lines into the instrument's folder.
+    """
+    (staged.repartitionByRange("symbol", "idx").sortWithinPartitions("symbol", "idx")
      .write.mode(mode).option("partitionOverwriteMode", "static")
      .partitionBy("symbol").option("header", True).csv(folder))
