@@ -1,24 +1,25 @@
 """Merge candle-history downloads into one persistent bars table.
 
-The table lives in a folder of append-only batches. Each run applies only
-the valid responses whose ids are not yet in the table, as one new batch;
-a batch becomes visible only when its write commits, so a run that stops
-half way leaves nothing behind and the next run applies the same responses
-again. The current bar of each (symbol_id, period_id, bar_start) is the one
-from the latest applied response in (fetched_at, response_id) order, which
-is what applying responses one by one in that order would leave.
+The store holds two batch tables (see candela.sources.batches):
+<store>/bars, the bars of each applied response with its fetched_at and
+response_id, and <store>/applied, the ids of the responses each run applied.
+A run applies only valid responses whose ids are not in <store>/applied,
+writing the bars batch first and the ledger batch second, both under the
+same new batch id. A run that stops before its ledger batch commits leaves
+its responses unrecorded, so the next run applies them again; that is
+harmless, because the current bar of each (symbol_id, period_id, bar_start)
+is the one from the latest applied response in (fetched_at, response_id)
+order, the state that applying responses one by one in that order leaves.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from candela.operators import history as H
 from candela.session import new_run_dir, use_utc
+from candela.sources.batches import next_batch_id, read_batches, read_or_none
 from candela.sources.tables import read_table
 
 # Jobs of this module that take (spark, data_dir), for the command line.
@@ -26,36 +27,35 @@ JOBS = (
     "upsert_candle_history",
 )
 
-
 KEY = ("symbol_id", "period_id", "bar_start")
 MERGED_COLUMNS = ("symbol_id", "period_id", *H.HISTORY_BAR_COLUMNS, "response_id")
+_VALUES = tuple(c for c in H.HISTORY_BAR_COLUMNS if c != "bar_start")
 
 
-def _applied(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{store}/batches")
-    except AnalysisException:
-        return None
+def latest_per_key(rows: DataFrame) -> DataFrame:
+    """Per key, the row of the latest response (fetched_at, then response_id); keeps all columns."""
+    latest = F.max(F.struct("fetched_at", "response_id", *_VALUES)).alias("_v")
+    return (rows.groupBy(*KEY).agg(latest)
+            .select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in ("fetched_at", "response_id", *_VALUES)]))
 
 
-def apply_responses(spark: SparkSession, responses: DataFrame, store: str) -> None:
-    """Append the bars of valid, not yet applied responses as one new batch."""
-    applied = _applied(spark, store)
+def apply_responses(spark: SparkSession, responses: DataFrame, store: str) -> int | None:
+    """Apply valid responses not applied before as one new batch; returns its id (None if none)."""
     fresh = responses.where(H.is_valid())
+    applied = read_or_none(spark, f"{store}/applied")
     if applied is not None:
-        fresh = fresh.join(applied.select("response_id").distinct(), "response_id", "left_anti")
-    bars = H.flatten_responses(fresh)
-    bars.write.mode("append").parquet(f"{store}/batches/batch={uuid.uuid4().hex}")
+        fresh = fresh.join(applied.select("response_id"), "response_id", "left_anti")
+    fresh_ids = fresh.select("response_id").distinct()
+    batch = next_batch_id(spark, f"{store}/applied")
+    bars = H.flatten_responses(fresh).select(*KEY, "fetched_at", "response_id", *_VALUES)
+    bars.write.mode("overwrite").parquet(f"{store}/bars/batch_id={batch}")
+    fresh_ids.write.mode("overwrite").parquet(f"{store}/applied/batch_id={batch}")
+    return batch
 
 
 def current_bars(spark: SparkSession, store: str) -> DataFrame:
     """Per key, the bar of the latest applied response containing it."""
-    applied = spark.read.parquet(f"{store}/batches")
-    value_cols = [c for c in MERGED_COLUMNS if c not in KEY and c != "response_id"]
-    latest = F.max(F.struct("fetched_at", "response_id", *value_cols)).alias("_v")
-    return (applied.groupBy(*KEY).agg(latest)
-            .select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in [*value_cols, "response_id"]])
-            .select(*MERGED_COLUMNS))
+    return latest_per_key(read_batches(spark, f"{store}/bars")).select(*MERGED_COLUMNS)
 
 
 def upsert_candle_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import history as H
 from candela.plans import catalog, history_merge
+from candela.sources.batches import compact
 from candela.sources.tables import read_table
 from tests.compare import bag
 
@@ -52,8 +53,24 @@ def test_merge_resumes_without_double_application(spark, scratch):
     final = history_merge.current_bars(spark, store).collect()
     assert {r.bar_start.day: (float(r.close), r.response_id) for r in final} == {
         1: (1.0, 1), 2: (2.5, 2), 3: (3.0, 2)}
-    applied = spark.read.parquet(f"{store}/batches").groupBy("response_id").count().collect()
-    assert {r.response_id: r["count"] for r in applied} == {1: 2, 2: 2}
+    applied = spark.read.parquet(f"{store}/applied").groupBy("response_id").count().collect()
+    assert {r.response_id: r["count"] for r in applied} == {1: 1, 2: 1, 4: 1}
+    # Folding the first batches into a generation leaves the table as it was.
+    assert compact(spark, f"{store}/bars", history_merge.latest_per_key) == 1
+    again = history_merge.current_bars(spark, store).collect()
+    assert bag(again) == bag(final)
+
+
+def test_a_run_that_stopped_before_its_ledger_is_applied_again(spark, scratch):
+    responses = _responses(spark)
+    store = f"{scratch}/store"
+    history_merge.apply_responses(spark, responses, store)
+    # Simulate a stop after the bars batch but before the ledger batch: drop the ledger.
+    stopped = f"{scratch}/stopped"
+    spark.read.parquet(f"{store}/bars").drop("batch_id").write.parquet(f"{stopped}/bars/batch_id=0")
+    history_merge.apply_responses(spark, responses, stopped)
+    assert bag(history_merge.current_bars(spark, stopped).collect()) == \
+        bag(history_merge.current_bars(spark, store).collect())
 
 
 def test_download_writes_one_file_per_pair(spark, data_root, scratch):
