@@ -201,3 +201,16 @@ def test_new_pair_selection_in_catalog_order(spark):
     grouped = {r.base: (r.n_pairs, r.symbol_ids) for r in C.pairs_by_base(catalog, exchanges).collect()}
     assert grouped["AAA"] == (4, "BINANCE_SPOT_AAA_BTC,BINANCE_SPOT_AAA_USDT,BINANCE_SPOT_AAA_BUSD,"
                                  "BINANCE_SPOT_AAA_USDC")
+
+
+def test_pairs_by_base_joins_runs_in_catalog_order(spark):
+    # Invented records of one base spread over two venues and several position runs.
+    rows = [(venue, pos, f"B_{venue}_{pos}", "X", "USDT", "2021-01-01")
+            for venue, positions in (("V1", (5, 1, 12, 3)), ("V0", (7, 2)))
+            for pos in positions]
+    catalog = spark.createDataFrame(rows, "exchange string, pos bigint, symbol_id string, "
+                                          "asset_id_base string, asset_id_quote string, data_start string")
+    exchanges = spark.createDataFrame([("V0", 0), ("V1", 1)], "exchange_id string, list_pos int")
+    got = C.pairs_by_base(catalog, exchanges, chunk=4).collect()
+    assert [(r.base, r.n_pairs, r.symbol_ids) for r in got] == [
+        ("X", 6, "B_V0_2,B_V0_7,B_V1_1,B_V1_3,B_V1_5,B_V1_12")]
