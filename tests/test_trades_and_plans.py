@@ -72,3 +72,34 @@ def test_scans_read_only_needed_columns(spark, data_root):
     df = candles.peak_high(spark, f"{data_root}/sf0.001")
     scans = [line for line in _plan(df).splitlines() if "FileScan parquet" in line]
     assert scans and all("price_low" not in s and "volume_traded" not in s for s in scans)
+
+
+def _nodes(plan):
+    """All nodes of a physical plan (initial plan of an adaptive one)."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        plan = plan.inputPlan()
+    out, stack = [], [plan]
+    while stack:
+        node = stack.pop()
+        out.append(node)
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+        if node.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+            stack.append(node.inputPlan())
+    return out
+
+
+def _bounded(node) -> bool:
+    names = {n.getClass().getSimpleName() for n in _nodes(node)}
+    return bool(names & {"TakeOrderedAndProjectExec", "GlobalLimitExec", "CollectLimitExec"})
+
+
+@pytest.mark.parametrize("job", [
+    candles.rank_by_peak, candles.rank_days_by_lowest_close, candles.series_row_index,
+    quotes.recent_monthly_avg_close, quotes.history_to_trough, trades.rank_troughs_from_trades,
+])
+def test_windows_without_partition_only_over_limited_input(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan()
+    for node in _nodes(plan):
+        if node.getClass().getSimpleName() == "WindowExec" and node.partitionSpec().isEmpty():
+            assert _bounded(node), node.toString()
