@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from candela.operators import bars as B
 from candela.operators import series as S
 from candela.session import materialize, new_run_dir, use_utc
+from candela.sources.files import scan_staged_quotes
 from candela.sources.sinks import write_staged_quotes, write_table
 from candela.sources.tables import read_table
 
@@ -75,6 +76,14 @@ def convert_quote_numbers(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.schema(converted.schema).parquet(f"{out}/converted").select(*converted.columns)
 
 
+def convert_staged_files(spark: SparkSession, staged_folder: str, out_dir: str) -> DataFrame:
+    """Second stage over written first-stage files: read them back, convert, overwrite <out_dir>/converted."""
+    use_utc(spark)
+    converted = B.converted_quote_lines(scan_staged_quotes(spark, staged_folder))
+    write_table(converted, f"{out_dir}/converted", mode="overwrite", partition_by=["symbol"])
+    return spark.read.schema(converted.schema).parquet(f"{out_dir}/converted").select(*converted.columns)
+
+
 def normalize_quote_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed quote bars table and return it as written."""
     out = out_dir or new_run_dir(spark, "normalize_quote_files")

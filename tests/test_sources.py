@@ -117,3 +117,13 @@ def test_catalog_and_candle_json_payloads(spark, scratch):
     rows = files.scan_candle_json(spark, f"{scratch}/history")
     bars = B.candle_bars(rows).collect()
     assert [(b.symbol, str(b.low), b.trades) for b in bars] == [("A_USDT", "0.00007000", 3)]
+
+
+def test_quote_stages_chain_through_written_files(spark, data_root, scratch):
+    from candela.plans import quotes
+
+    data = f"{data_root}/odd"
+    quotes.stage_quote_files(spark, data, out_dir=scratch)
+    chained = quotes.convert_staged_files(spark, f"{scratch}/staged", f"{scratch}/second")
+    direct = quotes.convert_quote_numbers(spark, data, out_dir=f"{scratch}/direct")
+    assert bag(chained.collect()) == bag(direct.collect())
