@@ -3,9 +3,8 @@
 Design for skew: one series may hold a large share of all rows, so no
 operator here puts a whole series into one task. Per-series values come
 from aggregates that Spark combines map-side; rows are matched back to
-them by equi-joins whose keys include the matched value (so a hot series
-spreads over many partitions) or by joins that adaptive execution either
-broadcasts (small side measured at runtime) or splits when skewed.
+them by equi-joins whose keys include the matched value, or by salted
+joins (join_per_series), so a hot series spreads over many partitions.
 """
 
 from __future__ import annotations
@@ -24,6 +23,28 @@ def _keys(key: str | Keys) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+# Buckets a series is spread over when rows are joined to one-row-per-series values.
+SALT_BUCKETS = 32
+
+
+def join_per_series(rows: DataFrame, per_series: DataFrame, key: str | Keys = "symbol",
+                    how: str = "inner", spread_by: Sequence[str] = ("bar_start",),
+                    buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join rows to a table with one row per series, without one task per series.
+
+    Each row gets a salt from its own columns (hash of `spread_by` mod
+    `buckets`); the per-series side is repeated once per salt; the join runs
+    on (series, salt). A dominant series is so spread over `buckets`
+    partitions whatever the join strategy. Adaptive execution may still
+    broadcast the per-series side when it measures small. Works for inner,
+    left semi and left anti joins.
+    """
+    keys = _keys(key)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(buckets)))
+    repeated = per_series.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def series_extremes(bars: DataFrame, key: str | Keys = "symbol") -> DataFrame:
     """Whole-series max high, min low, max close and min close (nulls skipped)."""
     return bars.groupBy(*_keys(key)).agg(
@@ -70,7 +91,7 @@ def history_to_extreme(bars: DataFrame, value: str, largest: bool,
     """Bars from the series start through the first bar where `value` reached its extreme."""
     keys = _keys(key)
     reach = first_reach(bars, value, largest, keys, ts)
-    return (bars.join(reach, keys)
+    return (join_per_series(bars, reach, keys, spread_by=(ts,))
             .where(F.col(ts) <= F.col("reach_ts"))
             .drop("reach_ts"))
 
@@ -85,7 +106,7 @@ def at_or_above_mean(bars: DataFrame, value: str = "close", key: str | Keys = "s
     stats = (bars.groupBy(*keys)
              .agg(F.sum(value).alias("_total"), F.count(value).cast("decimal(19,0)").alias("_n"))
              .where(F.col("_n") > 0))
-    return (bars.join(stats, keys)
+    return (join_per_series(bars, stats, keys)
             .where(F.col(value).isNotNull() & (F.col(value) * F.col("_n") >= F.col("_total")))
             .drop("_total", "_n"))
 

@@ -9,6 +9,7 @@ from candela.functions.parse import exact_mean
 from candela.operators import catalog as C
 from candela.operators import history as H
 from candela.operators.bars import candle_bars
+from candela.operators.series import join_per_series
 from candela.session import new_run_dir, use_utc
 from candela.sources.sinks import write_candle_files, write_catalog_export, write_table
 from candela.sources.tables import read_table
@@ -80,7 +81,7 @@ def _pair_candles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat("symbol_id", F.lit(".csv")).alias("source_file"), "symbol_id")
     bars = candle_bars(read_table(spark, data_dir, "candle_rows"), keep_source_file=True,
                        columns=["open", "high", "low", "close"])
-    return bars.join(pairs, "source_file")
+    return join_per_series(bars, pairs, "source_file")
 
 
 def candles_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,13 +99,13 @@ def report_bars(spark: SparkSession, data_dir: str, start: str = HISTORY_START)
                           "bar_start", *B.OHLC))
     pairs = select_new_pairs(spark, data_dir).select(
         F.concat("symbol_id", F.lit(".csv")).alias("source_file"))
-    files = (B.candle_bars(read_table(spark, data_dir, "candle_rows"), keep_source_file=True,
-                           columns=list(B.OHLC))
-             .join(pairs, "source_file", "left_semi")
-             .where(F.col("bar_start") >= F.lit(start).cast("timestamp")))
+    files = S.join_per_series(
+        B.candle_bars(read_table(spark, data_dir, "candle_rows"), keep_source_file=True,
+                      columns=list(B.OHLC)), pairs, "source_file", "left_semi") \
+        .where(F.col("bar_start") >= F.lit(start).cast("timestamp"))
     files = S.top_n_per_series(files, [F.col("bar_start").asc()], 1000) \
         .select("symbol", "bar_start", *B.OHLC)
-    fallback = files.join(downloaded.select("symbol").distinct(), "symbol", "left_anti")
+    fallback = S.join_per_series(files, downloaded.select("symbol").distinct(), "symbol", "left_anti")
     return downloaded.unionByName(fallback)
 
 
