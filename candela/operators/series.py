@@ -37,7 +37,7 @@ def join_per_series(rows: DataFrame, per_series: DataFrame, key: str | Keys = "s
     on (series, salt). A dominant series is so spread over `buckets`
     partitions whatever the join strategy. Adaptive execution may still
     broadcast the per-series side when it measures small. Works for inner,
-    left semi and left anti joins.
+    left outer, left semi and left anti joins.
     """
     keys = _keys(key)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(buckets)))

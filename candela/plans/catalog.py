@@ -113,7 +113,8 @@ def selected_history(spark: SparkSession, data_dir: str, start: str = HISTORY_ST
     """Bars of each selected pair from its latest valid download, bounded by start and the request limit."""
     pairs = select_new_pairs(spark, data_dir).select("symbol_id")
     responses = read_table(spark, data_dir, "history_responses")
-    latest = H.latest_valid_response(responses.join(pairs, "symbol_id", "left_semi"), period)
+    of_pairs = join_per_series(responses, pairs, "symbol_id", "left_semi", spread_by=("response_id",))
+    latest = H.latest_valid_response(of_pairs, period)
     chosen = responses.join(latest.select("symbol_id", "response_id"), ["symbol_id", "response_id"])
     bars = H.flatten_responses(chosen, keep=("symbol_id", "limit_n"))
     return H.bounded_history(bars, start).select(*DOWNLOAD_COLUMNS)
@@ -132,8 +133,8 @@ def download_selected_history(spark: SparkSession, data_dir: str, out_dir: str |
     written = spark.read.parquet(f"{out}/bars")
     write_candle_files(written, f"{out}/candles")
     pairs = select_new_pairs(spark, data_dir).select("symbol_id")
-    failed = H.failed_requests(read_table(spark, data_dir, "history_responses")
-                               .join(pairs, "symbol_id", "left_semi"))
+    failed = H.failed_requests(join_per_series(read_table(spark, data_dir, "history_responses"), pairs,
+                                               "symbol_id", "left_semi", spread_by=("response_id",)))
     write_table(failed, f"{out}/failed")
     return written
 
