@@ -1,16 +1,18 @@
 """Scans of raw feed files into the same line tables the jobs consume.
 
-Candle and quote CSV folders are read whole-file so each line keeps its
-1-based position (line_no), which the de-duplication rules rely on. Files
-are one instrument each and bounded by the instrument's history.
+Candle and quote CSV folders are read as splittable text and numbered so
+each line keeps its 1-based position (line_no), which the de-duplication
+rules rely on. JSON payload files are arrays, which cannot be split, so they
+are read whole; one payload is bounded by the service's page size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.operators.bars import CANDLE_FILE_COLUMNS
+from candela.operators.series import join_per_series
 
 # Quote file headers (Spanish) and the raw column names they map to.
 QUOTE_HEADERS = {
@@ -33,15 +35,34 @@ def file_name():
 
 
 def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(source_file, header, line_no, line) for every data line of every file in `folder`."""
-    files = (spark.read.text(folder, wholetext=True)
-             .select(file_name().alias("source_file"),
-                     F.split(F.regexp_replace("value", "\r", ""), "\n").alias("_lines")))
-    body = F.filter(F.slice("_lines", 2, 1 << 30), lambda s: s != "")
-    return (files.select("source_file",
-                         F.regexp_replace(F.element_at("_lines", 1), "^﻿", "").alias("header"),
-                         F.posexplode(body).alias("_pos", "line"))
-            .withColumn("line_no", F.col("_pos") + 1).drop("_pos"))
+    """(source_file, header, line_no, line) for every non-blank data line of every file in `folder`.
+
+    Files are read as splittable text, so one large file spreads over many
+    tasks. A line's index in its file is the number of lines in earlier
+    splits of the file (a running sum over a small per-split count table)
+    plus its position within its split (row ids increase in line order within
+    a split). Like zipWithIndex, this relies on the scan being deterministic.
+    The first line of a file is its header; data lines are numbered from 1.
+    """
+    raw = spark.read.text(folder).select(
+        file_name().alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_rid"),
+        "value")
+    splits = raw.groupBy("source_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    earlier = Window.partitionBy("source_file").orderBy("_block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("source_file", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    indexed = raw.join(offsets, ["source_file", "_block"]).select(
+        "source_file", (F.col("_offset") + F.col("_rid") - F.col("_first")).alias("line_no"),
+        F.col("value").alias("line"))
+    headers = indexed.where(F.col("line_no") == 0).select(
+        "source_file", F.regexp_replace("line", "^\ufeff", "").alias("header"))
+    body = indexed.where((F.col("line_no") > 0) & (F.col("line") != ""))
+    return join_per_series(body, headers, "source_file", spread_by=("line_no",)) \
+        .select("source_file", "header", "line_no", "line")
 
 
 def _fields_by_header(lines: DataFrame) -> DataFrame:

@@ -127,3 +127,23 @@ def test_quote_stages_chain_through_written_files(spark, data_root, scratch):
     chained = quotes.convert_staged_files(spark, f"{scratch}/staged", f"{scratch}/second")
     direct = quotes.convert_quote_numbers(spark, data, out_dir=f"{scratch}/direct")
     assert bag(chained.collect()) == bag(direct.collect())
+
+
+def test_line_numbers_stay_exact_when_a_file_is_split(spark, scratch):
+    folder = f"{scratch}/big"
+    # Invented candle file long enough to span many small splits.
+    lines = [_candle_line(f"{1 + i % 28:02d}", f"{i}.5") for i in range(400)]
+    _write(f"{folder}/BINANCE_SPOT_BIG_USDT.csv", HEADER + "\n" + "\n".join(lines) + "\n")
+    _write(f"{folder}/BINANCE_SPOT_SMALL_USDT.csv", HEADER + "\n" + _candle_line("01", "7") + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        splits = spark.read.text(folder).select("_metadata.file_block_start").distinct().count()
+        assert splits > 5
+        rows = files.scan_candle_csv(spark, folder)
+        got = {(r.source_file, r.line_no): r.price_close for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {("BINANCE_SPOT_BIG_USDT.csv", i + 1): f"{i}.5" for i in range(400)}
+    want[("BINANCE_SPOT_SMALL_USDT.csv", 1)] = "7"
+    assert got == want
