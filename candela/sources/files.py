@@ -41,7 +41,8 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     tasks. A line's index in its file is the number of lines in earlier
     splits of the file (a running sum over a small per-split count table)
     plus its position within its split (row ids increase in line order within
-    a split). Like zipWithIndex, this relies on the scan being deterministic.
+    a split). Like zipWithIndex, this relies on the scan being deterministic,
+    so the folder must not change while it is read.
     The first line of a file is its header; data lines are numbered from 1.
     """
     raw = spark.read.text(folder).select(
