@@ -87,11 +87,18 @@ def symbol_averages_report(spark: SparkSession, data_dir: str, n: int = 20) -> D
     return _stack(averages_parts(bars, n)).select(*SYMBOL_REPORT_COLUMNS)
 
 
-def report_bars(spark: SparkSession, data_dir: str, start: str = HISTORY_START) -> DataFrame:
+# Bars kept per pair when a pair's history comes from its candle file: the
+# largest count a history request may ask for.
+FILE_BAR_LIMIT = 1000
+
+
+def report_bars(spark: SparkSession, data_dir: str, start: str = HISTORY_START,
+                file_limit: int = FILE_BAR_LIMIT) -> DataFrame:
     """Bars of the selected new pairs, bounded in time and count.
 
-    A pair's latest valid daily download wins; a pair without one falls back
-    to its existing candle file, bounded by `start` and the default count.
+    A pair's latest valid daily download wins (bounded by `start` and its
+    request limit); a pair without one falls back to its existing candle file,
+    bounded by `start` and `file_limit`.
     """
     use_utc(spark)
     downloaded = (selected_history(spark, data_dir, start)
@@ -103,7 +110,7 @@ def report_bars(spark: SparkSession, data_dir: str, start: str = HISTORY_START)
         B.candle_bars(read_table(spark, data_dir, "candle_rows"), keep_source_file=True,
                       columns=list(B.OHLC)), pairs, "source_file", "left_semi") \
         .where(F.col("bar_start") >= F.lit(start).cast("timestamp"))
-    files = S.top_n_per_series(files, [F.col("bar_start").asc()], 1000) \
+    files = S.top_n_per_series(files, [F.col("bar_start").asc()], file_limit) \
         .select("symbol", "bar_start", *B.OHLC)
     fallback = S.join_per_series(files, downloaded.select("symbol").distinct(), "symbol", "left_anti")
     return downloaded.unionByName(fallback)
