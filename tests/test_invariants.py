@@ -76,3 +76,14 @@ def test_command_line_knows_every_job():
     jobs = all_jobs()
     assert len(jobs) == 66
     assert {"peak_high", "quote_report", "stream_bars_from_trades", "upsert_candle_history"} <= set(jobs)
+
+
+def test_command_line_runs_a_job_into_a_folder(spark, data_root, scratch, capsys):
+    from candela.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "rank_by_peak" in capsys.readouterr().out.split()
+    assert main(["run", "no_such_job", f"{data_root}/sf0.001"]) == 2
+    assert main(["run", "rank_by_peak", f"{data_root}/sf0.001", "--out", f"{scratch}/peaks"]) == 0
+    written = spark.read.parquet(f"{scratch}/peaks")
+    assert bag(written.collect()) == bag(candles.rank_by_peak(spark, f"{data_root}/sf0.001").collect())
