@@ -21,6 +21,8 @@ from candela.functions.parse import (
     text_int_at,
 )
 
+# A candle file is named <symbol_id>.csv; the symbol is that name without this
+# venue-and-type prefix (other prefixes stay) and without the suffix.
 CANDLE_PREFIX = "BINANCE_SPOT_"
 FILE_SUFFIX = ".csv"
 

@@ -29,6 +29,7 @@ JOBS = (
 )
 
 
+# Default start (inclusive) and period of the history taken for selected pairs.
 HISTORY_START = "2021-01-01T00:00:00Z"
 HISTORY_PERIOD = "1DAY"
 DOWNLOAD_COLUMNS = ["symbol_id", *H.HISTORY_BAR_COLUMNS]
