@@ -122,51 +122,49 @@ def candle_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return _stack([*extremes_parts(bars, n), *averages_parts(bars, n)]).select(*SYMBOL_REPORT_COLUMNS)
 
 
-QUOTE_REPORT_COLUMNS = ["result", "symbol", "position", "bar_start", "idx", "year", "month", "day",
-                        "open", "high", "low", "close", "change_text", "value"]
+# Column types of the stacked quote report; each part fills the columns it has.
+QUOTE_REPORT_TYPES = {
+    "result": "string", "symbol": "string", "position": "int", "bar_start": "timestamp",
+    "idx": "bigint", "year": "int", "month": "int", "day": "int",
+    "open": "decimal(18,8)", "high": "decimal(18,8)", "low": "decimal(18,8)",
+    "close": "decimal(18,8)", "change_text": "string", "value": "double",
+}
 
 
-def _quote_rows(df: DataFrame, result: str, n: int, order=None) -> DataFrame:
-    order = order or [F.col("idx").asc()]
-    cut = S.top_n_per_series(B.with_calendar(df), order, n)
-    return cut.select(F.lit(result).alias("result"), "symbol", "position", "bar_start", "idx",
-                      "year", "month", "day", *B.OHLC, "change_text",
-                      F.lit(None).cast("double").alias("value"))
+def _conform(df: DataFrame) -> DataFrame:
+    """All report columns in order and type; columns a part lacks are null."""
+    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
+                       for c, t in QUOTE_REPORT_TYPES.items()])
+
+
+def _quote_rows(df: DataFrame, result: str, n: int) -> DataFrame:
+    """Bars of one result, newest first (ascending idx), cut to n per instrument."""
+    cut = S.top_n_per_series(B.with_calendar(df), [F.col("idx").asc()], n)
+    return _conform(cut.withColumn("result", F.lit(result)))
 
 
 def quote_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """Quote analysis end to end: nine result tables per instrument, each cut to n rows."""
+    """Quote analysis end to end: nine result tables per instrument, each cut to n rows.
+
+    Bar results (rows at the four extremes, history to peak and to trough,
+    closes at or above the mean) list bars newest first; avg_close has one
+    row per instrument; avg_close_monthly lists the newest n months.
+    """
     bars = load_quote_bars(spark, data_dir)
-    blank = {c: F.lit(None) for c in ("bar_start", "idx", "day", "open", "high", "low", "close",
-                                       "change_text")}
     mean = S.series_means(bars, ["close"]).select(
         F.lit("avg_close").alias("result"), "symbol", F.lit(1).alias("position"),
         F.col("avg_close").alias("value"))
     monthly = S.top_n_per_series(S.monthly_means(bars), [F.col("year").desc(), F.col("month").desc()], n) \
         .select(F.lit("avg_close_monthly").alias("result"), "symbol", "position", "year", "month",
                 F.col("avg_close").alias("value"))
-    schema_cols = [c for c in QUOTE_REPORT_COLUMNS]
-
-    def widen(df: DataFrame) -> DataFrame:
-        for c in schema_cols:
-            if c not in df.columns:
-                df = df.withColumn(c, blank.get(c, F.lit(None)))
-        return df.select(*schema_cols)
-
-    parts = [
+    return _stack([
         _quote_rows(S.rows_at_extreme(bars, "close", True), "max_close", n),
         _quote_rows(S.rows_at_extreme(bars, "close", False), "min_close", n),
         _quote_rows(S.rows_at_extreme(bars, "high", True), "max_high", n),
         _quote_rows(S.rows_at_extreme(bars, "low", False), "min_low", n),
         _quote_rows(S.history_to_extreme(bars, "high", True), "history_to_peak", n),
         _quote_rows(S.history_to_extreme(bars, "low", False), "history_to_trough", n),
-        widen(mean),
-        widen(monthly),
+        _conform(mean),
+        _conform(monthly),
         _quote_rows(S.at_or_above_mean(bars, "close"), "closes_at_or_above_mean", n),
-    ]
-    typed = [p.select(
-        "result", "symbol", F.col("position").cast("int"), F.col("bar_start").cast("timestamp"),
-        F.col("idx").cast("bigint"), F.col("year").cast("int"), F.col("month").cast("int"),
-        F.col("day").cast("int"), *[F.col(c).cast("decimal(18,8)") for c in B.OHLC],
-        F.col("change_text").cast("string"), F.col("value").cast("double")) for p in parts]
-    return _stack(typed)
+    ])
