@@ -14,8 +14,9 @@ from pyspark.sql.types import DecimalType
 PRICE_TYPE = DecimalType(18, 8)
 VOLUME_TYPE = DecimalType(28, 8)
 
-# dd?MM?yyyy with any single character between the parts.
-_DAY_FIRST = r"^([0-9]{2}).([0-9]{2}).([0-9]{4})$"
+# Day, month and four-digit year, each separated by one non-digit character
+# (09.03.2020, 9/3/2020, 09-03-2020).
+_DAY_FIRST = r"^([0-9]{1,2})[^0-9]([0-9]{1,2})[^0-9]([0-9]{4})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -54,7 +55,7 @@ def lenient_timestamp(c: Column | str) -> Column:
 
 
 def day_first_date(c: Column | str) -> Column:
-    """'dd.MM.yyyy' (any single-character separators) to a timestamp at UTC midnight.
+    """Day-first date text ('09.03.2020', '9/3/2020') to a timestamp at UTC midnight.
 
     Impossible dates such as 31.02 become null. Assumes a UTC session.
     """
@@ -62,7 +63,7 @@ def day_first_date(c: Column | str) -> Column:
     iso = F.concat_ws("-", F.regexp_extract(text, _DAY_FIRST, 3),
                       F.regexp_extract(text, _DAY_FIRST, 2),
                       F.regexp_extract(text, _DAY_FIRST, 1))
-    return F.try_to_timestamp(iso, F.lit("yyyy-MM-dd"))
+    return F.try_to_timestamp(iso, F.lit("yyyy-M-d"))
 
 
 def text_int_at(c: Column | str, start: int, length: int) -> Column:

@@ -9,7 +9,7 @@ the results; the jobs themselves never use this SQL.
 
 _STRIP_CSV = "CASE WHEN ends_with({c}, '.csv') THEN {c}[1:length({c}) - 4] ELSE {c} END"
 _UTC_TS = "timezone('UTC', TRY_CAST({c} AS TIMESTAMPTZ))"
-_DAY_FIRST = "'^([0-9]{2}).([0-9]{2}).([0-9]{4})$'"
+_DAY_FIRST = "'^([0-9]{1,2})[^0-9]([0-9]{1,2})[^0-9]([0-9]{4})$'"
 _LOCALE = "TRY_CAST(replace(replace({c}, '.', ''), ',', '.') AS DECIMAL(18,8))"
 
 CANDLE_BARS = f"""

@@ -161,9 +161,10 @@ def test_locale_numbers_and_day_first_dates(spark):
     df = spark.createDataFrame([("48.123,5",), ("0,8312",), ("1.200",), ("-",), ("",), (None,)], "t string")
     assert [r[0] for r in df.select(locale_decimal("t")).collect()] == [
         D("48123.5"), D("0.8312"), D("1200"), None, None, None]
-    dates = spark.createDataFrame([("09.03.2020",), ("09/03/2020",), ("09-03-2020",), ("31.02.2020",)], "t string")
+    dates = spark.createDataFrame([("09.03.2020",), ("09/03/2020",), ("09-03-2020",), ("9.3.2020",),
+                                   ("31.02.2020",), ("2020-03-09",), (None,)], "t string")
     assert [r[0] for r in dates.select(day_first_date("t")).collect()] == [
-        dt.datetime(2020, 3, 9)] * 3 + [None]
+        dt.datetime(2020, 3, 9)] * 4 + [None, None, None]
 
 
 def test_all_null_closes_give_null_mean_and_no_extreme_rows(spark):
