@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import history as H
 from candela.session import new_run_dir, use_utc
-from candela.sources.batches import next_batch_id, read_batches, read_or_none
+from candela.sources.batches import compact_if_needed, next_batch_id, read_batches, read_or_none
 from candela.sources.tables import read_table
 
 # Jobs of this module that take (spark, data_dir), for the command line.
@@ -58,9 +58,15 @@ def current_bars(spark: SparkSession, store: str) -> DataFrame:
     return latest_per_key(read_batches(spark, f"{store}/bars")).select(*MERGED_COLUMNS)
 
 
-def upsert_candle_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Apply every valid history download to the bars table at `store` and return the table."""
+def upsert_candle_history(spark: SparkSession, data_dir: str, store: str | None = None,
+                          compact_after: int | None = None) -> DataFrame:
+    """Apply every valid history download to the bars table at `store` and return the table.
+
+    With `compact_after`, the bars batches are folded into a new generation
+    once more than that many are uncompacted.
+    """
     use_utc(spark)
     store = store or new_run_dir(spark, "upsert_candle_history")
     apply_responses(spark, read_table(spark, data_dir, "history_responses"), store)
+    compact_if_needed(spark, f"{store}/bars", latest_per_key, compact_after)
     return current_bars(spark, store)

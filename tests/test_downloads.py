@@ -82,3 +82,12 @@ def test_download_writes_one_file_per_pair(spark, data_root, scratch):
     pairs = catalog.select_new_pairs(spark, data).select("symbol_id")
     failed = H.failed_requests(read_table(spark, data, "history_responses").join(pairs, "symbol_id", "left_semi"))
     assert bag(spark.read.parquet(f"{scratch}/failed").collect()) == bag(failed.collect())
+
+
+def test_upsert_job_compacts_when_asked(spark, data_root, scratch):
+    data = f"{data_root}/sf0.01"
+    store = f"{scratch}/store"
+    first = history_merge.upsert_candle_history(spark, data, store=store)
+    history_merge.upsert_candle_history(spark, data, store=store)
+    again = history_merge.upsert_candle_history(spark, data, store=store, compact_after=1)
+    assert bag(again.collect()) == bag(first.collect())
