@@ -22,3 +22,18 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table. Projections and filters of callers reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file glob) from which to stream a table.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is streamed from its parent folder, filtered to it.
+    """
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, "*.parquet"
+    return data_dir.rstrip("/"), f"{name}.parquet"
