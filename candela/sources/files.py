@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.operators.bars import CANDLE_FILE_COLUMNS
+from candela.operators.history import BAR_OBJECTS
 from candela.operators.series import join_per_series
 
 # Quote file headers (Spanish) and the raw column names they map to.
@@ -107,15 +108,18 @@ def scan_catalog_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_candle_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved candle history arrays, one <symbol_id>.json each, as candle line rows."""
-    fields = ", ".join(f"{c}:string" for c in CANDLE_FILE_COLUMNS)
+    """Saved candle history arrays, one <symbol_id>.json each, as candle line rows.
+
+    Numbers are read as decimals (every digit kept) and written back as text,
+    so the rows look like candle file lines.
+    """
     files = spark.read.text(folder, wholetext=True).select(
         F.regexp_replace(file_name(), r"\.json$", ".csv").alias("source_file"),
         F.when(F.json_array_length("value").isNotNull(),
-               F.from_json("value", f"array<struct<{fields}>>")).alias("_a"))
+               F.from_json("value", BAR_OBJECTS)).alias("_a"))
     return files.select("source_file", F.posexplode("_a").alias("_p", "_r")).select(
         "source_file", (F.col("_p") + 1).cast("bigint").alias("line_no"),
-        *[F.col(f"_r.{c}").alias(c) for c in CANDLE_FILE_COLUMNS])
+        *[F.col(f"_r.{c}").cast("string").alias(c) for c in CANDLE_FILE_COLUMNS])
 
 
 STAGED_QUOTE_SCHEMA = ("idx bigint, fecha string, ultimo string, apertura string, maximo string, "

@@ -91,3 +91,17 @@ def test_upsert_job_compacts_when_asked(spark, data_root, scratch):
     history_merge.upsert_candle_history(spark, data, store=store)
     again = history_merge.upsert_candle_history(spark, data, store=store, compact_after=1)
     assert bag(again.collect()) == bag(first.collect())
+
+
+def test_long_json_numbers_keep_every_digit(spark):
+    # Made-up response whose volume has more significant digits than a double holds.
+    body = '[{"time_period_start": "2021-01-01T00:00:00.0000000Z", "price_open": 7e-05, ' \
+           '"price_high": "1.5", "price_low": 12345678901234.5, "price_close": 0.123456789, ' \
+           '"volume_traded": 2800000000000.12345678, "trades_count": 42}]'
+    rows = spark.createDataFrame([(1, "P", "1DAY", 200, body)],
+                                 "response_id bigint, symbol_id string, period_id string, "
+                                 "status_code int, body string").withColumn("fetched_at", F.current_timestamp())
+    bar = H.flatten_responses(rows).first()
+    assert str(bar.volume) == "2800000000000.12345678"
+    assert (str(bar.open), str(bar.high), bar.low, str(bar.close), bar.trades) == (
+        "0.00007000", "1.50000000", None, "0.12345679", 42)
