@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from candela.operators import bars as B
 from candela.operators import trades as T
 from candela.sources import files, sinks
@@ -147,3 +149,39 @@ def test_line_numbers_stay_exact_when_a_file_is_split(spark, scratch):
     want = {("BINANCE_SPOT_BIG_USDT.csv", i + 1): f"{i}.5" for i in range(400)}
     want[("BINANCE_SPOT_SMALL_USDT.csv", 1)] = "7"
     assert got == want
+
+
+def _write_line_table(rows, folder: str, header: list[str], columns: list[str]) -> None:
+    """Write line rows back out as one CSV file per source_file, lines in line_no order."""
+    import csv
+
+    by_file: dict[str, list] = {}
+    for r in rows:
+        by_file.setdefault(r["source_file"], []).append(r)
+    for name, lines in by_file.items():
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            out = csv.writer(fh, quoting=csv.QUOTE_ALL, lineterminator="\n")
+            out.writerow(header)
+            for r in sorted(lines, key=lambda r: r["line_no"]):
+                out.writerow(["" if r[c] is None else r[c] for c in columns])
+
+
+def test_scans_round_trip_the_given_line_tables(spark, data_root, scratch):
+    from candela.sources.tables import read_table
+
+    data = f"{data_root}/odd"
+    candle = read_table(spark, data, "candle_rows")
+    cols = list(B.CANDLE_FILE_COLUMNS)
+    _write_line_table(candle.collect(), f"{scratch}/candles", cols, cols)
+    back = files.scan_candle_csv(spark, f"{scratch}/candles")
+    want = candle.select("source_file", "line_no", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in cols])
+    assert bag(back.collect()) == bag(want.collect())
+
+    quote = read_table(spark, data, "quote_rows")
+    names = list(files.QUOTE_HEADERS)
+    qcols = list(files.QUOTE_HEADERS.values())
+    _write_line_table(quote.collect(), f"{scratch}/quotes", names, qcols)
+    back = files.scan_quote_csv(spark, f"{scratch}/quotes")
+    want = quote.select("source_file", "line_no", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in qcols])
+    assert bag(back.collect()) == bag(want.collect())
