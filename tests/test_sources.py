@@ -185,3 +185,18 @@ def test_scans_round_trip_the_given_line_tables(spark, data_root, scratch):
     back = files.scan_quote_csv(spark, f"{scratch}/quotes")
     want = quote.select("source_file", "line_no", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in qcols])
     assert bag(back.collect()) == bag(want.collect())
+
+
+def test_json_payload_scan_matches_flattened_downloads(spark, data_root, scratch):
+    from candela.operators import history as H
+    from candela.sources.tables import read_table
+
+    responses = read_table(spark, f"{data_root}/sf0.01", "history_responses").where(H.is_valid())
+    folder = f"{scratch}/payloads"
+    os.makedirs(folder)
+    for r in responses.select("response_id", "body").collect():
+        _write(f"{folder}/{r.response_id}.json", r.body)
+    scanned = B.typed_candle_lines(files.scan_candle_json(spark, folder), prefix="").select(
+        F.col("symbol").cast("bigint").alias("response_id"), *H.HISTORY_BAR_COLUMNS)
+    flat = H.flatten_responses(responses).select("response_id", *H.HISTORY_BAR_COLUMNS)
+    assert bag(scanned.collect()) == bag(flat.collect())
