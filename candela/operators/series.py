@@ -41,7 +41,8 @@ def join_per_series(rows: DataFrame, per_series: DataFrame, key: str | Keys = "s
     """
     keys = _keys(key)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(buckets)))
-    repeated = per_series.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    repeated = per_series.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
