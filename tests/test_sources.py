@@ -200,3 +200,26 @@ def test_json_payload_scan_matches_flattened_downloads(spark, data_root, scratch
         F.col("symbol").cast("bigint").alias("response_id"), *H.HISTORY_BAR_COLUMNS)
     flat = H.flatten_responses(responses).select("response_id", *H.HISTORY_BAR_COLUMNS)
     assert bag(scanned.collect()) == bag(flat.collect())
+
+
+def test_stage_one_job_refuses_an_existing_target(spark, data_root, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from candela.plans import quotes
+
+    data = f"{data_root}/sf0.001"
+    quotes.stage_quote_files(spark, data, out_dir=scratch)
+    names = sorted(n for n in os.listdir(f"{scratch}/staged") if n.startswith("symbol="))
+    assert len(names) == read_symbols(spark, data)
+    with pytest.raises(AnalysisException):
+        quotes.stage_quote_files(spark, data, out_dir=scratch)
+    # The second stage overwrites its own output when run again.
+    first = quotes.convert_quote_numbers(spark, data, out_dir=scratch).count()
+    assert quotes.convert_quote_numbers(spark, data, out_dir=scratch).count() == first
+
+
+def read_symbols(spark, data: str) -> int:
+    from candela.sources.tables import read_table
+
+    return read_table(spark, data, "quote_rows").select("source_file").distinct().count()
