@@ -223,3 +223,34 @@ def read_symbols(spark, data: str) -> int:
     from candela.sources.tables import read_table
 
     return read_table(spark, data, "quote_rows").select("source_file").distinct().count()
+
+
+def test_pair_selection_from_saved_catalog_responses(spark, scratch):
+    from candela.operators import catalog as C
+
+    # Invented saved responses of two venues, the second listed later.
+    _write(f"{scratch}/cat/OTHER.json", json.dumps([
+        {"symbol_id": "OTHER_SPOT_AAA_USDT", "asset_id_base": "AAA", "asset_id_quote": "USDT",
+         "data_start": "2021-01-01"}]))
+    _write(f"{scratch}/cat/BINANCE.json", json.dumps([
+        {"symbol_id": "BINANCE_SPOT_AAA_BTC", "asset_id_base": "AAA", "asset_id_quote": "BTC",
+         "data_start": "2021-02-01"},
+        {"symbol_id": "BINANCE_SPOT_AAA_BUSD", "asset_id_base": "AAA", "asset_id_quote": "BUSD",
+         "data_start": "2021-03-30"},
+        {"symbol_id": "BINANCE_SPOT_CCC_USDT", "asset_id_base": "CCC", "asset_id_quote": "USDT"},
+        {"symbol_id": "BINANCE_SPOT_DDD_USDT", "asset_id_base": "DDD", "asset_id_quote": "USDT",
+         "data_start": "2021-05-01"}]))
+    catalog = files.scan_catalog_json(spark, f"{scratch}/cat")
+    exchanges = spark.createDataFrame([("BINANCE", 0), ("OTHER", 1)], "exchange_id string, list_pos int")
+    chosen = {r.base: r.symbol_id for r in C.select_new_pairs(catalog, exchanges).collect()}
+    assert chosen == {"AAA": "BINANCE_SPOT_AAA_BUSD", "DDD": "BINANCE_SPOT_DDD_USDT"}
+    both = {r.base: r.symbol_id for r in
+            C.select_new_pairs(catalog, exchanges, venues=("BINANCE", "OTHER")).collect()}
+    assert both["AAA"] == "BINANCE_SPOT_AAA_BUSD"
+    grouped = {r.base: r.symbol_ids for r in C.pairs_by_base(catalog, exchanges).collect()}
+    assert grouped["AAA"] == "BINANCE_SPOT_AAA_BTC,BINANCE_SPOT_AAA_BUSD,OTHER_SPOT_AAA_USDT"
+    # The export replaces its previous output.
+    sinks.write_catalog_export(C.catalog_export(catalog), f"{scratch}/export")
+    sinks.write_catalog_export(C.catalog_export(catalog).where("exchange = 'OTHER'"), f"{scratch}/export")
+    back = spark.read.option("header", True).csv(f"{scratch}/export").collect()
+    assert [(r.exchange, r.id, r.data_start) for r in back] == [("OTHER", "OTHER_SPOT_AAA_USDT", "2021-01-01")]
