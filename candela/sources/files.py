@@ -44,27 +44,40 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     plus its position within its split (row ids increase in line order within
     a split). Like zipWithIndex, this relies on the scan being deterministic,
     so the folder must not change while it is read.
-    The first line of a file is its header; data lines are numbered from 1.
+
+    Two layouts are read: flat <symbol_id>.csv files, and folders
+    symbol_id=<id>/ of part files as written by write_candle_files, where the
+    source is <id>.csv and its lines run on across the parts in name order.
+    Each file's first line is its header; data lines are numbered from 1.
     """
-    raw = spark.read.text(folder).select(
-        file_name().alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-        "value")
-    splits = raw.groupBy("source_file", "_block").agg(
+    raw = spark.read.text(folder)
+    source = F.concat(F.col("symbol_id").cast("string"), F.lit(".csv")) \
+        if "symbol_id" in raw.columns else file_name()
+    raw = raw.select(source.alias("source_file"), F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_rid"), "value")
+    splits = raw.groupBy("source_file", "_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    earlier = Window.partitionBy("source_file").orderBy("_block") \
+    earlier_splits = Window.partitionBy("_path").orderBy("_block") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("source_file", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    indexed = raw.join(offsets, ["source_file", "_block"]).select(
-        "source_file", (F.col("_offset") + F.col("_rid") - F.col("_first")).alias("line_no"),
+    offsets = splits.select("source_file", "_path", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier_splits), F.lit(0)).alias("_offset"))
+    indexed = raw.join(offsets, ["source_file", "_path", "_block"]).select(
+        "source_file", "_path", (F.col("_offset") + F.col("_rid") - F.col("_first")).alias("_index"),
         F.col("value").alias("line"))
-    headers = indexed.where(F.col("line_no") == 0).select(
-        "source_file", F.regexp_replace("line", "^\ufeff", "").alias("header"))
-    body = indexed.where((F.col("line_no") > 0) & (F.col("line") != ""))
-    return join_per_series(body, headers, "source_file", spread_by=("line_no",)) \
-        .select("source_file", "header", "line_no", "line")
+    # Per file: its header, and the data lines of the same source's earlier files.
+    per_file = indexed.groupBy("source_file", "_path").agg(
+        F.max("_index").alias("_lines"),
+        F.max(F.when(F.col("_index") == 0, F.col("line"))).alias("_header"))
+    earlier_files = Window.partitionBy("source_file").orderBy("_path") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    files_info = per_file.select(
+        "source_file", "_path", F.regexp_replace("_header", "^\ufeff", "").alias("header"),
+        F.coalesce(F.sum("_lines").over(earlier_files), F.lit(0)).alias("_file_offset"))
+    body = indexed.where((F.col("_index") > 0) & (F.col("line") != ""))
+    return (join_per_series(body, files_info, ["source_file", "_path"], spread_by=("_index",))
+            .select("source_file", "header", (F.col("_file_offset") + F.col("_index")).alias("line_no"),
+                    "line"))
 
 
 def _fields_by_header(lines: DataFrame) -> DataFrame:

@@ -61,9 +61,18 @@ def test_candle_files_round_trip(spark, scratch):
     names = sorted(os.listdir(folder))
     assert [n for n in names if n.startswith("symbol_id=")] == [
         "symbol_id=BINANCE_SPOT_S0_USDT", "symbol_id=BINANCE_SPOT_S1_USDT"]
-    back = B.candle_bars(files.scan_candle_csv(spark, f"{folder}/symbol_id=BINANCE_SPOT_S1_USDT"))
-    want = bars.where("symbol_id = 'BINANCE_SPOT_S1_USDT'").select("bar_start", "open", "high", "low", "close")
-    assert bag(back.select("bar_start", "open", "high", "low", "close").collect()) == bag(want.collect())
+    # The written layout reads back whole, each symbol's id taken from its folder name.
+    back = B.candle_bars(files.scan_candle_csv(spark, folder))
+    want = bars.select(F.regexp_replace("symbol_id", "^BINANCE_SPOT_", "").alias("symbol"),
+                       "bar_start", "open", "high", "low", "close")
+    assert bag(back.select("symbol", "bar_start", "open", "high", "low", "close").collect()) == \
+        bag(want.collect())
+    lines = files.scan_candle_csv(spark, folder)
+    per_symbol = {}
+    for r in lines.collect():
+        per_symbol.setdefault(r.source_file, []).append(r.line_no)
+    assert {k: sorted(v) for k, v in per_symbol.items()} == {
+        k: list(range(1, len(v) + 1)) for k, v in per_symbol.items()}
 
 
 def test_quote_csv_folder_binds_columns_by_header(spark, scratch):
@@ -254,3 +263,16 @@ def test_pair_selection_from_saved_catalog_responses(spark, scratch):
     sinks.write_catalog_export(C.catalog_export(catalog).where("exchange = 'OTHER'"), f"{scratch}/export")
     back = spark.read.option("header", True).csv(f"{scratch}/export").collect()
     assert [(r.exchange, r.id, r.data_start) for r in back] == [("OTHER", "OTHER_SPOT_AAA_USDT", "2021-01-01")]
+
+
+def test_partitioned_layout_numbers_lines_across_parts(spark, scratch):
+    folder = f"{scratch}/parts"
+    # Invented part files of one symbol, each starting with its own header.
+    _write(f"{folder}/symbol_id=BINANCE_SPOT_P_USDT/part-00000.csv",
+           HEADER + "\n" + _candle_line("01", "1") + "\n" + _candle_line("02", "2") + "\n")
+    _write(f"{folder}/symbol_id=BINANCE_SPOT_P_USDT/part-00001.csv",
+           HEADER + "\n" + _candle_line("03", "3") + "\n")
+    _write(f"{folder}/symbol_id=BINANCE_SPOT_Q_USDT/part-00000.csv", HEADER + "\n" + _candle_line("01", "9") + "\n")
+    got = sorted((r.source_file, r.line_no, r.price_close) for r in files.scan_candle_csv(spark, folder).collect())
+    assert got == [("BINANCE_SPOT_P_USDT.csv", 1, "1"), ("BINANCE_SPOT_P_USDT.csv", 2, "2"),
+                   ("BINANCE_SPOT_P_USDT.csv", 3, "3"), ("BINANCE_SPOT_Q_USDT.csv", 1, "9")]
