@@ -87,3 +87,14 @@ def test_command_line_runs_a_job_into_a_folder(spark, data_root, scratch, capsys
     assert main(["run", "rank_by_peak", f"{data_root}/sf0.001", "--out", f"{scratch}/peaks"]) == 0
     written = spark.read.parquet(f"{scratch}/peaks")
     assert bag(written.collect()) == bag(candles.rank_by_peak(spark, f"{data_root}/sf0.001").collect())
+
+
+def test_validation_splits_lines_into_quarantine_and_accepted(spark, data_root, scratch):
+    data = f"{data_root}/odd"
+    rejected = candles.validate_candle_rows(spark, data, out_dir=scratch)
+    accepted = spark.read.parquet(f"{scratch}/accepted")
+    rows = read_table(spark, data, "candle_rows")
+    keys = ["source_file", "line_no"]
+    assert accepted.count() + rejected.count() == rows.count()
+    assert accepted.select(*keys).intersect(rejected.select(*keys)).count() == 0
+    assert bag(accepted.collect()) == bag(rows.join(rejected.select(*keys), keys, "left_anti").collect())
