@@ -98,3 +98,14 @@ def test_validation_splits_lines_into_quarantine_and_accepted(spark, data_root,
     assert accepted.count() + rejected.count() == rows.count()
     assert accepted.select(*keys).intersect(rejected.select(*keys)).count() == 0
     assert bag(accepted.collect()) == bag(rows.join(rejected.select(*keys), keys, "left_anti").collect())
+
+
+def test_catalog_quarantine_and_complete_records_cover_the_catalog(spark, data_root, scratch):
+    from candela.plans import catalog
+
+    data = f"{data_root}/odd"
+    quarantined = catalog.catalog_incomplete_records(spark, data, out_dir=scratch)
+    complete = spark.read.parquet(f"{scratch}/complete")
+    records = read_table(spark, data, "symbol_catalog")
+    assert quarantined.count() + complete.count() == records.count()
+    assert complete.where("asset_id_base IS NULL OR asset_id_quote IS NULL OR data_start IS NULL").count() == 0
