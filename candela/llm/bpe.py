@@ -13,11 +13,17 @@ import re
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import islice
 
 # Other white space beside a space takes part in how that space is encoded: such a text is encoded in one go.
 _MIXED_SPACE = re.compile(r" (?:\s|(?<=\s ))")
+# A line break between words, and a comma or full stop after a letter or digit, are always encoded on their
+# own. Taking them off the words leaves fewer distinct ones. Control characters stand for them; a text that
+# has those itself is encoded in one go.
+_BREAK, _BREAK_SIGN = re.compile(r"\n(?<=\S\n)(?=\S)"), "\x03"
+_STOPS = [(re.compile(", (?<=[^\\W_], )"), "\x01"), (re.compile(r"\. (?<=[^\W_]\. )"), "\x02")]
 # Words kept per worker; the memory of distinct words is bounded by it.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -43,6 +49,16 @@ class WordEncoder:
         # Names of special tokens inside a document are ordinary text.
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._stops = dict(zip("\x01\x02", self._ids([",", "."])))
+
+    @staticmethod
+    def _words(text: str) -> list[str] | None:
+        if "\x01" in text or "\x02" in text or _BREAK_SIGN in text or _MIXED_SPACE.search(text):
+            return None
+        text = _BREAK.sub(f" {_BREAK_SIGN}", text)
+        for stop, sign in _STOPS:
+            text = stop.sub(f" {sign} ", text)
+        return text.split(" ")
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
@@ -50,12 +66,14 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of whole texts, 4 bytes each; null and empty texts have none."""
-        words = [t.split(" ") if t and not _MIXED_SPACE.search(t) else None for t in texts]
+        words = [self._words(t) if t else None for t in texts]
         needed = set().union(*(w[1:] for w in words if w))
         if len(self._known) + len(needed) > CACHED_WORDS:
-            self._known.clear()
+            # Words met first are the most frequent ones.
+            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
+        self._known.update(self._stops)
         new = list(needed.difference(self._known))
-        self._known.update(zip(new, self._ids([" " + w for w in new])))
+        self._known.update(zip(new, self._ids(["\n" + w[1:] if w[:1] == _BREAK_SIGN else " " + w for w in new])))
         # What stands before the first space, and texts that can't be split.
         whole = iter(self._ids([w[0] if w else t for t, w in zip(texts, words) if t]))
         known = self._known.__getitem__
