@@ -7,7 +7,7 @@ enough to find every repeat.
 
 1. Anchors are hashed and those that occur twice or more are marked.
 2. Around marked anchors the match is extended: every window that holds one is hashed as a
-   whole, and all but its earliest occurrence are marked. Two hashes of 96 bits in all
+   whole, and all but its earliest occurrence are marked. Two hashes of 80 bits in all
    stand for the words.
 3. The words under marked windows are removed.
 
@@ -64,8 +64,11 @@ def _deal(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
         names=["bucket", *[f"c{i}" for i in range(len(columns))]])
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch], types: Sequence[str]) -> Iterator[list[np.ndarray]]:
-    """The values of each bucket from rows sorted by bucket. Rows without hashes come on their own."""
+def _by_bucket(batches: Iterator[pa.RecordBatch], types: Sequence[str], settled: str = "<i8") -> Iterator[list[np.ndarray]]:
+    """The values of each bucket from rows sorted by bucket.
+
+    Rows without hashes, settled before, come on their own; their second values have the type `settled`.
+    """
     current, held = None, []
     for batch in batches:
         for bucket, *values in zip(*(c.to_pylist() for c in batch.columns)):
@@ -76,7 +79,7 @@ def _by_bucket(batches: Iterator[pa.RecordBatch], types: Sequence[str]) -> Itera
             if values[0]:
                 held.append(values)
             else:
-                yield [np.frombuffer(c, t) for c, t in zip(values, types)]
+                yield [np.frombuffer(c, t) for c, t in zip(values, [types[0], settled, *types[2:]])]
     if held:
         yield [np.frombuffer(b"".join(c), t) for c, t in zip(zip(*held), types)]
 
@@ -148,7 +151,7 @@ def _marked_windows(candidates: DataFrame, window: int, buckets: int) -> DataFra
     """Per document the starts of windows whose words start earlier too."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            parts = [[np.zeros(0, t)] for t in ("<u8", "<u4", "<i8", "<u2", "<u4")]
+            parts = [[np.zeros(0, t)] for t in ("<u8", "<u2", "<i8", "<u2", "<u4")]
             for doc, tag, text, anchors in zip(chunk["_doc"], chunk["_tag"], chunk["_text"], chunk["_anchors"]):
                 words = _hash_words(_words(text))
                 if len(words) < window:
@@ -160,22 +163,30 @@ def _marked_windows(candidates: DataFrame, window: int, buckets: int) -> DataFra
                 starts = np.arange(len(words) - window + 1)
                 starts = starts[before[starts + PERIOD] > before[starts]]
                 for part, values in zip(parts, (
-                        _hash_runs(words, starts, window), _hash_runs(words, starts, window, 1) >> np.uint64(32),
+                        _hash_runs(words, starts, window), _hash_runs(words, starts, window, 1) >> np.uint64(48),
                         np.full(len(starts), doc), np.full(len(starts), tag), starts)):
                     part.append(values.astype(part[0].dtype))
             one, two, *place = (np.concatenate(p) for p in parts)
             rows, first, _ = _first_of_equal([one, two], place)
             sent, known = rows[first], rows[~first]
             yield _deal(one[sent] % np.uint64(buckets), [c[sent] for c in (one, two, *place)])
-            yield _deal(place[0][known] % buckets,
-                        [np.zeros((len(known), 0), np.uint64)] * 2 + [c[known] for c in place])
+            # What repeats here is settled; neighbouring windows go as one run with its length.
+            doc, tag, start = (c[known[np.lexsort([c[known] for c in reversed(place)])]] for c in place)
+            new = np.ones(len(doc), bool)
+            new[1:] = (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1]) | (start[1:] != start[:-1] + 1)
+            runs = np.flatnonzero(new)
+            lengths = np.diff([*runs, len(doc)]).astype("<u4")
+            yield _deal(doc[runs] % buckets, [np.zeros((len(runs), 0), np.uint64), lengths, doc[runs], tag[runs], start[runs]])
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
-        for one, two, *place in _by_bucket(batches, ("<u8", "<u4", "<i8", "<u2", "<u4")):
+        for one, two, *place in _by_bucket(batches, ("<u8", "<u2", "<i8", "<u2", "<u4"), "<u4"):
             if len(one):
                 rows, first, _ = _first_of_equal([one, two], place)
                 place = [c[rows[~first]] for c in place]
+            else:
+                place = [np.repeat(c, two) for c in place]
+                place[2] = place[2] + (np.arange(two.sum()) - np.repeat(np.cumsum(two) - two, two)).astype("<u4")
             found.append(place)
             size += len(place[0])
             if size > 4_000_000:
@@ -193,7 +204,8 @@ def _marked_windows(candidates: DataFrame, window: int, buckets: int) -> DataFra
              pa.array([x.tobytes() for x in np.split(start[rows], at[1:])], pa.binary())], names=["_doc", "_tag", "starts"])
 
     values = ", ".join(f"c{i} binary" for i in range(5))
-    return candidates.select("_doc", "_tag", "_text", "_anchors").mapInArrow(windows, f"bucket long, {values}") \
+    # With all columns of the texts, the last step can use the same shuffle of them.
+    return candidates.select("_doc", "_tag", "_text", "_anchors", "_rest").mapInArrow(windows, f"bucket long, {values}") \
         .repartition("bucket").sortWithinPartitions("bucket") \
         .mapInArrow(marked, "_doc long, _tag long, starts binary") \
         .groupBy(_short_key().alias("_key")).agg(F.collect_list(F.struct("_doc", "_tag", "starts")).alias("_windows"))
