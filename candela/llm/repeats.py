@@ -30,7 +30,7 @@ WINDOW_WORDS = 20
 PERIOD, COVER = 13, (0, 1, 3, 9)
 _PLACES = 24  # bits of a word position in the address of an anchor; positions beyond wrap
 _CHUNK = 2000  # documents hashed together
-_BUCKETS_PER_PARTITION = 8
+_BUCKETS_PER_PARTITION = 4
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, (2, 64), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -94,6 +94,16 @@ def _first_of_equal(keys: Sequence[np.ndarray], order: Sequence[np.ndarray]) ->
     return rows, first, (np.bincount(run) > 1)[run] if len(rows) else first
 
 
+def _runs(place: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Windows (documents, tags, starts) as runs of neighbours: document, tag, first start, length."""
+    order = np.lexsort(list(reversed(place)))
+    doc, tag, start = (c[order] for c in place)
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1]) | (start[1:] != start[:-1] + 1)
+    at = np.flatnonzero(new)
+    return [doc[at], tag[at], start[at], np.diff([*at, len(doc)]).astype("<u4")]
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
     for batch in batches:
         for low in range(0, batch.num_rows, _CHUNK):
@@ -151,7 +161,7 @@ def _marked_windows(candidates: DataFrame, window: int, buckets: int) -> DataFra
     """Per document the starts of windows whose words start earlier too."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            parts = [[np.zeros(0, t)] for t in ("<u8", "<u2", "<i8", "<u2", "<u4")]
+            parts = [[np.zeros(0, t)] for t in ("<u8", "<u8", "<u2", "<i8", "<u2", "<u4")]
             for doc, tag, text, anchors in zip(chunk["_doc"], chunk["_tag"], chunk["_text"], chunk["_anchors"]):
                 words = _hash_words(_words(text))
                 if len(words) < window:
@@ -162,53 +172,58 @@ def _marked_windows(candidates: DataFrame, window: int, buckets: int) -> DataFra
                 before = np.concatenate([[0], np.cumsum(np.resize(hit, len(words)))])
                 starts = np.arange(len(words) - window + 1)
                 starts = starts[before[starts + PERIOD] > before[starts]]
+                # Windows side by side mostly have the same least anchor, which keeps them in one bucket.
+                runs = _hash_runs(words, np.arange(len(words) - window + PERIOD), window - PERIOD + 1)
+                near = np.lib.stride_tricks.sliding_window_view(runs, PERIOD).min(axis=1)[starts]
                 for part, values in zip(parts, (
-                        _hash_runs(words, starts, window), _hash_runs(words, starts, window, 1) >> np.uint64(48),
+                        near, _hash_runs(words, starts, window), _hash_runs(words, starts, window, 1) >> np.uint64(48),
                         np.full(len(starts), doc), np.full(len(starts), tag), starts)):
                     part.append(values.astype(part[0].dtype))
-            one, two, *place = (np.concatenate(p) for p in parts)
+            near, one, two, *place = (np.concatenate(p) for p in parts)
             rows, first, _ = _first_of_equal([one, two], place)
             sent, known = rows[first], rows[~first]
-            yield _deal(one[sent] % np.uint64(buckets), [c[sent] for c in (one, two, *place)])
-            # What repeats here is settled; neighbouring windows go as one run with its length.
-            doc, tag, start = (c[known[np.lexsort([c[known] for c in reversed(place)])]] for c in place)
-            new = np.ones(len(doc), bool)
-            new[1:] = (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1]) | (start[1:] != start[:-1] + 1)
-            runs = np.flatnonzero(new)
-            lengths = np.diff([*runs, len(doc)]).astype("<u4")
-            yield _deal(doc[runs] % buckets, [np.zeros((len(runs), 0), np.uint64), lengths, doc[runs], tag[runs], start[runs]])
+            yield _deal(near[sent] % np.uint64(buckets), [c[sent] for c in (one, two, *place)])
+            # What repeats here is settled.
+            doc, tag, start, length = _runs([c[known] for c in place])
+            yield _deal(doc % buckets, [np.zeros((len(doc), 0), np.uint64), length, doc, tag, start])
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
-        for one, two, *place in _by_bucket(batches, ("<u8", "<u2", "<i8", "<u2", "<u4"), "<u4"):
+        for one, two, doc, tag, start in _by_bucket(batches, ("<u8", "<u2", "<i8", "<u2", "<u4"), "<u4"):
+            runs = [doc, tag, start, two]
             if len(one):
-                rows, first, _ = _first_of_equal([one, two], place)
-                place = [c[rows[~first]] for c in place]
-            else:
-                place = [np.repeat(c, two) for c in place]
-                place[2] = place[2] + (np.arange(two.sum()) - np.repeat(np.cumsum(two) - two, two)).astype("<u4")
-            found.append(place)
-            size += len(place[0])
+                rows, first, _ = _first_of_equal([one, two], [doc, tag, start])
+                runs = _runs([c[rows[~first]] for c in (doc, tag, start)])
+            found.append(runs)
+            size += len(runs[0])
             if size > 4_000_000:
-                yield by_document(found)
+                yield by_bucket(found)
                 found, size = [], 0
         if size:
-            yield by_document(found)
+            yield by_bucket(found)
 
-    def by_document(found: list[list[np.ndarray]]) -> pa.RecordBatch:
-        doc, tag, start = (np.concatenate(c) for c in zip(*found))
-        rows, first, _ = _first_of_equal([doc, tag], [start])
-        at = np.flatnonzero(first)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc[rows[at]]), pa.array(tag[rows[at]].astype(np.int64)),
-             pa.array([x.tobytes() for x in np.split(start[rows], at[1:])], pa.binary())], names=["_doc", "_tag", "starts"])
+    def by_bucket(found: list[list[np.ndarray]]) -> pa.RecordBatch:
+        runs = [np.concatenate(c) for c in zip(*found)]
+        return _deal(runs[0] % buckets, runs)
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, tag, *run in _by_bucket(batches, ("<i8", "<u2", "<u4", "<u4")):
+            rows, first, _ = _first_of_equal([doc, tag], run)
+            at = np.flatnonzero(first)
+            pairs = np.split(np.stack(run, axis=1)[rows], at[1:])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[rows[at]]), pa.array(tag[rows[at]].astype(np.int64)),
+                 pa.array([x.tobytes() for x in pairs], pa.binary())], names=["_doc", "_tag", "runs"])
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition("bucket").sortWithinPartitions("bucket")
 
-    values = ", ".join(f"c{i} binary" for i in range(5))
     # With all columns of the texts, the last step can use the same shuffle of them.
-    return candidates.select("_doc", "_tag", "_text", "_anchors", "_rest").mapInArrow(windows, f"bucket long, {values}") \
-        .repartition("bucket").sortWithinPartitions("bucket") \
-        .mapInArrow(marked, "_doc long, _tag long, starts binary") \
-        .groupBy(_short_key().alias("_key")).agg(F.collect_list(F.struct("_doc", "_tag", "starts")).alias("_windows"))
+    hashed = candidates.select("_doc", "_tag", "_text", "_anchors", "_rest") \
+        .mapInArrow(windows, "bucket long, c0 binary, c1 binary, c2 binary, c3 binary, c4 binary")
+    runs = dealt(hashed).mapInArrow(marked, "bucket long, c0 binary, c1 binary, c2 binary, c3 binary")
+    return dealt(runs).mapInArrow(by_document, "_doc long, _tag long, runs binary") \
+        .groupBy(_short_key().alias("_key")).agg(F.collect_list(F.struct("_doc", "_tag", "runs")).alias("_windows"))
 
 
 def _short_key() -> Column:
@@ -241,14 +256,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                 rows = []
                 for doc, tag, content, marks in zip(*(part[c].to_pylist() for c in ("_doc", "_tag", "_text", "_windows"))):
                     words = _words(content)
-                    starts = b"".join(m["starts"] for m in marks or () if (m["_doc"], m["_tag"]) == (doc, tag))
-                    if not starts:
+                    runs = b"".join(m["runs"] for m in marks or () if (m["_doc"], m["_tag"]) == (doc, tag))
+                    if not runs:
                         rows.append((b" ".join(words).decode(), len(words), 0))
                         continue
                     edges = np.zeros(len(words) + 1, np.int64)
-                    at = np.unique(np.frombuffer(starts, "<u4").astype(np.int64))
-                    edges[at] += 1
-                    edges[at + window] -= 1
+                    start, length = np.frombuffer(runs, "<u4").reshape(-1, 2).astype(np.int64).T
+                    np.add.at(edges, start, 1)
+                    np.add.at(edges, start + length - 1 + window, -1)
                     stay = np.cumsum(edges[:-1]) == 0
                     rows.append((b" ".join([words[i] for i in np.flatnonzero(stay)]).decode(), len(words), int((~stay).sum())))
                 yield pa.RecordBatch.from_arrays(
