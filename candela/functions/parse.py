@@ -18,6 +18,9 @@ VOLUME_TYPE = DecimalType(28, 8)
 # (09.03.2020, 9/3/2020, 09-03-2020).
 _DAY_FIRST = r"^([0-9]{1,2})[^0-9]([0-9]{1,2})[^0-9]([0-9]{4})$"
 
+_ISO_TIMESTAMP = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,8 +53,18 @@ def locale_decimal(c: Column | str, dtype: DecimalType = PRICE_TYPE) -> Column:
 
 
 def lenient_timestamp(c: Column | str) -> Column:
-    """ISO-8601 text (any fraction length, 'Z' suffix) to a timestamp; junk becomes null."""
-    return _col(c).try_cast("timestamp")
+    """ISO-8601 text (any fraction length, 'Z' suffix) to a timestamp; junk becomes null.
+
+    Date and time of day must both be there: a cast alone takes '2021' for a
+    year's first day and '12:30' for a time today.
+    """
+    text = _col(c)
+    return F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast("timestamp"))
+
+
+def is_number(c: Column | str) -> Column:
+    """Whether text is a plain or exponent number of any size; false for null."""
+    return F.coalesce(_col(c).rlike(_NUMBER), F.lit(False))
 
 
 def day_first_date(c: Column | str) -> Column:

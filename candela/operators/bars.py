@@ -7,13 +7,16 @@ type them with native expressions and keep one bar per key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DecimalType, StringType
 
 from candela.functions.parse import (
     VOLUME_TYPE,
     day_first_date,
+    is_number,
     lenient_timestamp,
     locale_decimal,
     strip_affixes,
@@ -38,6 +41,8 @@ CANDLE_BAR_COLUMNS = (
     "symbol", "symbol_id", "bar_start", "bar_end", "first_trade_at", "last_trade_at",
     "open", "high", "low", "close", "volume", "trades",
 )
+# Checks compare prices of any size that a feed may hold.
+_WIDE_PRICE = DecimalType(38, 12)
 QUOTE_BAR_COLUMNS = ("symbol", "bar_start", "open", "high", "low", "close", "change_text")
 
 
@@ -57,6 +62,16 @@ def _first_by_line(df: DataFrame, keys: list[str], values: list[str]) -> DataFra
             .select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values]))
 
 
+def _line_order(prefix: str = "") -> Column:
+    """Orders lines of one symbol: by line, then by how its file is named.
+
+    'BINANCE_SPOT_X.csv' and 'X.csv' both hold symbol X, so their lines tie otherwise.
+    """
+    name = F.col("source_file")
+    plain = F.lit(0) if not prefix else F.when(name.startswith(prefix), 0).otherwise(2)
+    return F.col("line_no") * 4 + plain + F.when(name.endswith(FILE_SUFFIX), 0).otherwise(1)
+
+
 def typed_candle_lines(rows: DataFrame, prefix: str = CANDLE_PREFIX) -> DataFrame:
     """Type every candle line; rows keep source_file and line_no."""
     return rows.select(
@@ -81,10 +96,12 @@ def candle_bars(rows: DataFrame, prefix: str = CANDLE_PREFIX, keep_source_file:
     """Candle file lines to one typed bar per (symbol, bar_start).
 
     Lines whose period start does not parse (stray headers included) are
-    dropped; a repeated (symbol, bar_start) keeps its lowest line_no.
+    dropped; a repeated (symbol, bar_start) keeps its lowest line_no. Where two
+    files hold one symbol, the file named with the prefix goes first.
     `columns` limits the value columns carried (default: all bar columns).
     """
-    typed = typed_candle_lines(rows, prefix).where(F.col("bar_start").isNotNull())
+    typed = typed_candle_lines(rows, prefix).where(F.col("bar_start").isNotNull()) \
+        .withColumn("line_no", _line_order(prefix))
     values = list(columns) if columns is not None else \
         [c for c in CANDLE_BAR_COLUMNS if c not in ("symbol", "bar_start")]
     if keep_source_file and "source_file" not in values:
@@ -101,17 +118,20 @@ def candle_line_rejects(rows: DataFrame) -> DataFrame:
     duplicate: a lower line of the same file has the same period-start text;
     inconsistent: high below open, close or low, or low above open or close.
     """
-    prices = [text_decimal(c).alias(n) for c, n in
-              zip(("price_open", "price_high", "price_low", "price_close"), OHLC)]
-    typed = rows.select("source_file", "line_no", "time_period_start",
-                        lenient_timestamp("time_period_start").alias("bar_start"), *prices)
+    texts = ("price_open", "price_high", "price_low", "price_close")
+    numbers = reduce(Column.__and__, [is_number(c) for c in texts])
+    typed = rows.select("source_file", "line_no", "time_period_start", numbers.alias("_numbers"),
+                        lenient_timestamp("time_period_start").alias("bar_start"),
+                        *[text_decimal(c, _WIDE_PRICE).alias(n) for c, n in zip(texts, OHLC)])
     # The lowest line per (file, period text) is the one that is not a duplicate.
     # Each window partition holds the copies of one period of one file, so it stays small.
-    same_period = Window.partitionBy("source_file", "time_period_start")
+    # Lines without a period can't be duplicates and are spread by line.
+    no_period = F.when(F.col("time_period_start").isNull(), F.col("line_no"))
+    same_period = Window.partitionBy("source_file", "time_period_start", no_period)
     first_line = F.when(F.col("time_period_start").isNotNull(),
                         F.min("line_no").over(same_period))
     o, h, lo, c = (F.col(n) for n in OHLC)
-    unparsable = F.col("bar_start").isNull() | o.isNull() | h.isNull() | lo.isNull() | c.isNull()
+    unparsable = F.col("bar_start").isNull() | ~F.col("_numbers")
     duplicate = F.col("line_no") > F.col("_first_line")
     inconsistent = (h < o) | (h < c) | (h < lo) | (lo > o) | (lo > c)
     reason = (F.when(unparsable, "unparsable")
@@ -156,7 +176,7 @@ def quote_bars(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     limits the value columns carried (default: open, high, low, close, change_text).
     """
     typed = rows.select(
-        "line_no",
+        _line_order().alias("line_no"),
         strip_affixes("source_file", "", FILE_SUFFIX).alias("symbol"),
         day_first_date("fecha").alias("bar_start"),
         locale_decimal("apertura").alias("open"),

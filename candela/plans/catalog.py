@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.functions.parse import exact_mean
+from candela.functions.parse import exact_mean, strip_affixes
 from candela.operators import catalog as C
 from candela.operators import history as H
-from candela.operators.bars import candle_bars
+from candela.operators.bars import CANDLE_PREFIX, FILE_SUFFIX, candle_bars
 from candela.operators.series import join_per_series
-from candela.session import new_run_dir, use_utc
+from candela.session import materialize, new_run_dir, use_utc
 from candela.sources.sinks import write_candle_files, write_catalog_export, write_table
 from candela.sources.tables import read_table
 
@@ -76,15 +76,27 @@ def catalog_incomplete_records(spark: SparkSession, data_dir: str, out_dir: str
     return spark.read.parquet(f"{out}/quarantine")
 
 
-def _pair_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candle bars whose file is exactly '<chosen symbol_id>.csv'."""
-    pairs = select_new_pairs(spark, data_dir).select(
-        F.concat("symbol_id", F.lit(".csv")).alias("source_file"), "symbol_id")
-    bars = candle_bars(read_table(spark, data_dir, "candle_rows"), keep_source_file=True,
-                       columns=["open", "high", "low", "close"])
+def candles_of_pairs(spark: SparkSession, data_dir: str, chosen: DataFrame) -> DataFrame:
+    """Candle bars whose file is exactly '<chosen symbol_id>.csv'.
+
+    Lines of other symbols go before bars are de-duplicated. A chosen symbol keeps the lines
+    of all its files until then, so its bars are those of the whole table.
+    """
+    def symbol(name: Column) -> Column:
+        return strip_affixes(name, CANDLE_PREFIX, FILE_SUFFIX)
+
+    pairs = chosen.select(F.concat("symbol_id", F.lit(FILE_SUFFIX)).alias("source_file"), "symbol_id")
+    lines = read_table(spark, data_dir, "candle_rows").withColumn("_symbol", symbol(F.col("source_file")))
+    symbols = pairs.select(symbol(F.col("source_file")).alias("_symbol")).distinct()
+    bars = candle_bars(join_per_series(lines, symbols, "_symbol", "left_semi", spread_by=("line_no",)),
+                       keep_source_file=True, columns=["open", "high", "low", "close"])
     return join_per_series(bars, pairs, "source_file")
 
 
+def _pair_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candles_of_pairs(spark, data_dir, select_new_pairs(spark, data_dir))
+
+
 def candles_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle history of the selected new pairs only."""
     return _pair_candles(spark, data_dir).select("symbol", "bar_start", "open", "high", "low", "close")
@@ -110,13 +122,18 @@ def failed_history_requests(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def selected_history(spark: SparkSession, data_dir: str, start: str = HISTORY_START,
-                     period: str = HISTORY_PERIOD) -> DataFrame:
-    """Bars of each selected pair from its latest valid download, bounded by start and the request limit."""
-    pairs = select_new_pairs(spark, data_dir).select("symbol_id")
-    responses = read_table(spark, data_dir, "history_responses")
-    of_pairs = join_per_series(responses, pairs, "symbol_id", "left_semi", spread_by=("response_id",))
-    latest = H.latest_valid_response(of_pairs, period)
-    chosen = responses.join(latest.select("symbol_id", "response_id"), ["symbol_id", "response_id"])
+                     period: str = HISTORY_PERIOD, pairs: DataFrame | None = None) -> DataFrame:
+    """Bars of each selected pair from its latest valid download, bounded by start and the request limit.
+
+    The latest downloads are found without moving any response body. Their ids are stored, so
+    that Spark knows how small that table is when it joins it to the bodies of the period.
+    """
+    pairs = (select_new_pairs(spark, data_dir) if pairs is None else pairs).select("symbol_id")
+    responses = read_table(spark, data_dir, "history_responses").where(F.col("period_id") == period)
+    latest = join_per_series(H.latest_valid_response(responses, period), pairs, "symbol_id", "left_semi",
+                             spread_by=("response_id",))
+    latest = materialize(spark, latest.select("symbol_id", "response_id"), "latest_downloads")
+    chosen = responses.join(latest, ["symbol_id", "response_id"])
     bars = H.flatten_responses(chosen, keep=("symbol_id", "limit_n"))
     return H.bounded_history(bars, start).select(*DOWNLOAD_COLUMNS)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import bars as B
 from candela.operators import series as S
+from candela.plans.sql import sql_over_bars
 from candela.session import materialize, new_run_dir, use_utc
 from candela.sources.files import scan_staged_quotes
 from candela.sources.sinks import write_staged_quotes, write_table
@@ -20,6 +21,8 @@ from candela.sources.tables import read_table
 JOBS = (
     "stage_quote_files",
     "convert_quote_numbers",
+    "stage_then_convert_quote_files",
+    "query_quote_bars",
     "normalize_quote_files",
     "unified_bars",
     "bars_at_max_close",
@@ -47,11 +50,15 @@ BAR_DETAIL = ["symbol", "bar_start", "idx", "open", "high", "low", "close", "cha
 def load_quote_bars(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Typed quote bars with idx (newest first), one per (symbol, bar_start).
 
-    Pass the value columns a job needs so the scan reads only their sources.
+    Pass the value columns a job needs so the scan reads only their sources. The
+    bars are written once, for jobs that read them from several branches.
     """
+    return materialize(spark, _numbered_bars(spark, data_dir, columns), "quote_bars")
+
+
+def _numbered_bars(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     use_utc(spark)
-    bars = materialize(spark, B.quote_bars(read_table(spark, data_dir, "quote_rows"), columns), "quote_bars")
-    return materialize(spark, S.series_ordinal(bars, newest_first=True), "quote_bars_indexed")
+    return S.series_ordinal(B.quote_bars(read_table(spark, data_dir, "quote_rows"), columns), newest_first=True)
 
 
 def _detail(df: DataFrame) -> DataFrame:
@@ -84,10 +91,51 @@ def convert_staged_files(spark: SparkSession, staged_folder: str, out_dir: str)
     return spark.read.schema(converted.schema).parquet(f"{out_dir}/converted").select(*converted.columns)
 
 
+def stage_then_convert_quote_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both stages as one job: the second one computes from the files that the first one wrote.
+
+    Stage one keeps a folder per instrument below <out_dir>/staged and fails if that exists.
+    It is stored as Parquet, so null, empty and any other text comes back unchanged.
+    """
+    use_utc(spark)
+    out = out_dir or new_run_dir(spark, "stage_then_convert_quote_files")
+    staged = B.staged_quote_lines(read_table(spark, data_dir, "quote_rows"))
+    write_table(staged.withColumn("instrument", F.col("symbol")).repartitionByRange("symbol", "idx"),
+                f"{out}/staged", mode="errorifexists", partition_by=["instrument"])
+    converted = B.converted_quote_lines(spark.read.schema(staged.schema).parquet(f"{out}/staged"))
+    write_table(converted, f"{out}/converted")
+    return spark.read.parquet(f"{out}/converted")
+
+
+# Each instrument's worst fall from an earlier close, with the first peak and trough it has.
+WORST_FALL_SQL = """
+WITH closes AS (
+  SELECT symbol, bar_start, close,
+         max(struct(close, -unix_micros(bar_start) AS earliest)) OVER (
+           PARTITION BY symbol ORDER BY bar_start) AS peak
+  FROM bars WHERE close > 0),
+falls AS (
+  SELECT *, 1 - CAST(close AS DOUBLE) / CAST(peak.close AS DOUBLE) AS fall FROM closes),
+worst AS (
+  SELECT symbol, max(struct(fall, -unix_micros(bar_start) AS earliest, peak, bar_start, close)) AS w
+  FROM falls GROUP BY symbol)
+SELECT symbol, timestamp_micros(-w.peak.earliest) AS peak_start, w.peak.close AS peak_close,
+       w.bar_start AS trough_start, w.close AS trough_close, w.fall AS drawdown
+FROM worst
+"""
+
+
+def query_quote_bars(spark: SparkSession, data_dir: str, query: str = WORST_FALL_SQL) -> DataFrame:
+    """Answer any SQL query over the normalized quote bars, a table that it names bars."""
+    bars = _numbered_bars(spark, data_dir).select(*B.QUOTE_BAR_COLUMNS, "idx")
+    text = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return sql_over_bars(spark, bars, f"WITH bars AS (SELECT * FROM {{bars}}) SELECT * FROM ({text})")
+
+
 def normalize_quote_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed quote bars table and return it as written."""
     out = out_dir or new_run_dir(spark, "normalize_quote_files")
-    bars = load_quote_bars(spark, data_dir).select(*B.QUOTE_BAR_COLUMNS, "idx")
+    bars = _numbered_bars(spark, data_dir).select(*B.QUOTE_BAR_COLUMNS, "idx")
     write_table(bars, f"{out}/quote_bars")
     return spark.read.parquet(f"{out}/quote_bars")
 

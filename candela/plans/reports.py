@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from candela.operators import bars as B
 from candela.operators import series as S
 from candela.plans.candles import load_candle_bars
-from candela.plans.catalog import HISTORY_START, select_new_pairs, selected_history
+from candela.plans.catalog import (
+    HISTORY_PERIOD,
+    HISTORY_START,
+    candles_of_pairs,
+    select_new_pairs,
+    selected_history,
+)
 from candela.plans.quotes import load_quote_bars
 from candela.session import materialize, use_utc
 from candela.sources.tables import read_table
@@ -87,38 +93,36 @@ def symbol_averages_report(spark: SparkSession, data_dir: str, n: int = 20) -> D
     return _stack(averages_parts(bars, n)).select(*SYMBOL_REPORT_COLUMNS)
 
 
-# Bars kept per pair when a pair's history comes from its candle file: the
-# largest count a history request may ask for.
-FILE_BAR_LIMIT = 1000
-
-
-def report_bars(spark: SparkSession, data_dir: str, start: str = HISTORY_START,
-                file_limit: int = FILE_BAR_LIMIT) -> DataFrame:
+def report_bars(spark: SparkSession, data_dir: str, start: str = HISTORY_START, limit: int | None = None,
+                period: str = HISTORY_PERIOD, **selection) -> DataFrame:
     """Bars of the selected new pairs, bounded in time and count.
 
-    A pair's latest valid daily download wins (bounded by `start` and its
-    request limit); a pair without one falls back to its existing candle file,
-    bounded by `start` and `file_limit`.
+    A pair's latest valid download of `period` wins (bounded by `start` and its
+    request limit); a pair whose download has no bars, or that has none, falls back
+    to its candle file, which holds daily bars. `limit` keeps each pair's earliest
+    bars, all by default. `selection` takes the venues, year and quotes of select_new_pairs.
     """
     use_utc(spark)
-    downloaded = (selected_history(spark, data_dir, start)
+    chosen = materialize(spark, select_new_pairs(spark, data_dir, **selection), "new_pairs")
+    downloaded = (materialize(spark, selected_history(spark, data_dir, start, period, chosen), "downloads")
                   .select(F.regexp_replace("symbol_id", "^BINANCE_SPOT_", "").alias("symbol"),
                           "bar_start", *B.OHLC))
-    pairs = select_new_pairs(spark, data_dir).select(
-        F.concat("symbol_id", F.lit(".csv")).alias("source_file"))
-    files = S.join_per_series(
-        B.candle_bars(read_table(spark, data_dir, "candle_rows"), keep_source_file=True,
-                      columns=list(B.OHLC)), pairs, "source_file", "left_semi") \
-        .where(F.col("bar_start") >= F.lit(start).cast("timestamp"))
-    files = S.top_n_per_series(files, [F.col("bar_start").asc()], file_limit) \
-        .select("symbol", "bar_start", *B.OHLC)
-    fallback = S.join_per_series(files, downloaded.select("symbol").distinct(), "symbol", "left_anti")
-    return downloaded.unionByName(fallback)
-
-
-def candle_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """Candle comparison end to end: pick new pairs, bound their history, seven comparisons."""
-    bars = materialize(spark, report_bars(spark, data_dir), "report_bars")
+    fallback = downloaded.limit(0)
+    if period == HISTORY_PERIOD:
+        files = candles_of_pairs(spark, data_dir, chosen) \
+            .where(F.col("bar_start") >= F.lit(start).cast("timestamp")).select("symbol", "bar_start", *B.OHLC)
+        fallback = S.join_per_series(files, downloaded.select("symbol").distinct(), "symbol", "left_anti")
+    bars = downloaded.unionByName(fallback)
+    return bars if limit is None else S.top_n_per_series(bars, [F.col("bar_start").asc()], limit).select(*bars.columns)
+
+
+def candle_report(spark: SparkSession, data_dir: str, n: int = 20, start: str = HISTORY_START,
+                  limit: int | None = None, period: str = HISTORY_PERIOD, **selection) -> DataFrame:
+    """Candle comparison end to end: pick new pairs, bound their history, seven comparisons.
+
+    The settings are those of report_bars; `n` cuts the ranked comparisons.
+    """
+    bars = materialize(spark, report_bars(spark, data_dir, start, limit, period, **selection), "report_bars")
     return _stack([*extremes_parts(bars, n), *averages_parts(bars, n)]).select(*SYMBOL_REPORT_COLUMNS)
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.parse import exact_mean
 from candela.operators import series as S
 from candela.operators import trades as T
-from candela.session import new_run_dir, use_utc
+from candela.session import materialize, new_run_dir, use_utc
 from candela.sources.sinks import write_table
 from candela.sources.tables import read_table
 
@@ -18,6 +21,7 @@ JOBS = (
     "daily_bars_from_trades",
     "hourly_bars_from_trades",
     "monthly_bars_from_trades",
+    "bars_at_period",
     "rank_peaks_from_trades",
     "rank_troughs_from_trades",
     "avg_daily_close_from_trades",
@@ -26,10 +30,14 @@ JOBS = (
 
 
 
-def load_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+# What bars are made of.
+BAR_SOURCES = ("trade_id", "symbol_id", "ts", "price", "size")
+
+
+def load_trades(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = T.TRADE_COLUMNS) -> DataFrame:
     """Trades with each trade_id once (the earliest delivery)."""
     use_utc(spark)
-    return T.distinct_trades(read_table(spark, data_dir, "trade_ticks"))
+    return T.distinct_trades(read_table(spark, data_dir, "trade_ticks"), columns)
 
 
 def dedupe_trade_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,8 +48,18 @@ def dedupe_trade_ticks(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def bars(spark: SparkSession, data_dir: str, period: str = "1DAY") -> DataFrame:
-    """Bars per symbol_id at `period` ('1HRS', '1DAY' or '1MTH') from de-duplicated trades."""
-    return T.bars_from_trades(load_trades(spark, data_dir), period)
+    """Bars per symbol_id at `period`, such as 5MIN or 1DAY, from de-duplicated trades."""
+    return T.bars_from_trades(load_trades(spark, data_dir, BAR_SOURCES), period)
+
+
+def bars_at_period(spark: SparkSession, data_dir: str,
+                   periods: Sequence[str] = ("5MIN", "4HRS", "7DAY", "3MTH")) -> DataFrame:
+    """Bars at each of the named periods, labelled period_id; trades are de-duplicated once."""
+    for period in periods:
+        T.parse_period(period)
+    trades = materialize(spark, load_trades(spark, data_dir, BAR_SOURCES), "bars_at_period")
+    return reduce(DataFrame.unionByName, [
+        T.bars_from_trades(trades, p).select(F.lit(p).alias("period_id"), "*") for p in periods])
 
 
 def daily_bars_from_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

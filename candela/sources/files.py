@@ -8,7 +8,7 @@ are read whole; one payload is bounded by the service's page size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.operators.bars import CANDLE_FILE_COLUMNS
@@ -26,8 +26,8 @@ QUOTE_HEADERS = {
     "Vol.": "vol",
 }
 
-_MAX_FIELDS = 16
-_FIELDS_SCHEMA = ", ".join(f"c{i} string" for i in range(_MAX_FIELDS))
+# Commas outside quotes.
+_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def file_name():
@@ -81,27 +81,38 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fields_by_header(lines: DataFrame) -> DataFrame:
-    """Parse header and line as CSV and bind fields to header names, file by file."""
-    names = F.from_csv("header", _FIELDS_SCHEMA)
-    values = F.from_csv("line", _FIELDS_SCHEMA)
-    entries = F.array(*[F.struct(names[f"c{i}"].alias("k"), values[f"c{i}"].alias("v"))
-                        for i in range(_MAX_FIELDS)])
-    named = F.filter(entries, lambda e: e["k"].isNotNull())
-    return lines.select("source_file", "line_no", F.map_from_entries(named).alias("_f"))
+    """Split header and line at their commas, whatever their number."""
+    return lines.select("source_file", "line_no", _csv_fields("header").alias("_names"),
+                        _csv_fields("line").alias("_values"))
+
+
+def _csv_fields(line: str) -> Column:
+    """Fields of a CSV line without their quotes; empty ones are null."""
+    def field(text: Column) -> Column:
+        quoted = text.rlike('^".*"$')
+        inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(quoted, inner).otherwise(text), F.lit(""))
+
+    return F.transform(F.split(line, _COMMA, -1), field)
+
+
+def _field(name: str) -> Column:
+    """The field below a header name: the first one if the name repeats, null if it is missing."""
+    return F.get("_values", (F.array_position("_names", name) - 1).cast("int"))
 
 
 def scan_candle_csv(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of candle CSV files as candle line rows (source_file, line_no, ten text fields)."""
     fields = _fields_by_header(_numbered_lines(spark, folder))
     return fields.select("source_file", "line_no",
-                         *[F.col("_f")[c].alias(c) for c in CANDLE_FILE_COLUMNS])
+                         *[_field(c).alias(c) for c in CANDLE_FILE_COLUMNS])
 
 
 def scan_quote_csv(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of Spanish-locale quote CSV files as quote line rows, bound by header name."""
     fields = _fields_by_header(_numbered_lines(spark, folder))
     return fields.select("source_file", "line_no",
-                         *[F.col("_f")[h].alias(n) for h, n in QUOTE_HEADERS.items()])
+                         *[_field(h).alias(n) for h, n in QUOTE_HEADERS.items()])
 
 
 def scan_catalog_json(spark: SparkSession, folder: str) -> DataFrame:

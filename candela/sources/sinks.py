@@ -15,8 +15,8 @@ _ISO_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'0Z'"
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet table."""
-    writer = df.write.mode(mode)
+    """Write a Parquet table; overwriting replaces all of it, whatever partitions `df` has."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -74,7 +74,7 @@ def test_command_line_knows_every_job():
     from candela.jobs import all_jobs
 
     jobs = all_jobs()
-    assert len(jobs) == 66
+    assert len(jobs) == 69
     assert {"peak_high", "quote_report", "stream_bars_from_trades", "upsert_candle_history"} <= set(jobs)
 
 
