@@ -64,6 +64,10 @@ def _deal(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
         names=["bucket", *[f"c{i}" for i in range(len(columns))]])
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    return rows.repartition("bucket").sortWithinPartitions("bucket")
+
+
 def _by_bucket(batches: Iterator[pa.RecordBatch], types: Sequence[str], settled: str = "<i8") -> Iterator[list[np.ndarray]]:
     """The values of each bucket from rows sorted by bucket.
 
@@ -140,21 +144,26 @@ def _marked_anchors(texts: DataFrame, window: int, buckets: int) -> DataFrame:
             found.append(places)
             size += len(places)
             if size > 4_000_000:
-                yield by_document(np.concatenate(found))
+                yield by_bucket(np.concatenate(found))
                 found, size = [], 0
         if size:
-            yield by_document(np.concatenate(found))
+            yield by_bucket(np.concatenate(found))
+
+    def by_bucket(places: np.ndarray) -> pa.RecordBatch:
+        return _deal((places >> _PLACES) % buckets, [places])
 
-    def by_document(places: np.ndarray) -> pa.RecordBatch:
-        places = np.unique(places)
-        keys, starts = np.unique(places >> _PLACES, return_index=True)
-        at = (places & ((1 << _PLACES) - 1)).astype("<u4")
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys), pa.array([x.tobytes() for x in np.split(at, starts[1:])], pa.binary())], names=["_key", "anchors"])
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, in _by_bucket(batches, ("<i8",)):
+            places = np.unique(places)
+            keys, starts = np.unique(places >> _PLACES, return_index=True)
+            at = (places & ((1 << _PLACES) - 1)).astype("<u4")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array([x.tobytes() for x in np.split(at, starts[1:])], pa.binary())],
+                names=["_key", "_anchors"])
 
-    return texts.select("_key", "_text").mapInArrow(anchors, "bucket long, c0 binary, c1 binary") \
-        .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(marked, "_key long, anchors binary") \
-        .groupBy("_key").agg(F.collect_list("anchors").alias("_anchors"))
+    hashed = texts.select("_key", "_text").mapInArrow(anchors, "bucket long, c0 binary, c1 binary")
+    places = _dealt(hashed).mapInArrow(marked, "bucket long, c0 binary")
+    return _dealt(places).mapInArrow(by_document, "_key long, _anchors binary")
 
 
 def _marked_windows(candidates: DataFrame, window: int, buckets: int) -> DataFrame:
@@ -167,7 +176,7 @@ def _marked_windows(candidates: DataFrame, window: int, buckets: int) -> DataFra
                 if len(words) < window:
                     continue
                 hit = np.zeros(min(len(words), 1 << _PLACES), np.int64)
-                at = np.frombuffer(b"".join(anchors), "<u4")
+                at = np.frombuffer(anchors, "<u4")
                 hit[at[at < len(hit)]] = 1
                 before = np.concatenate([[0], np.cumsum(np.resize(hit, len(words)))])
                 starts = np.arange(len(words) - window + 1)
@@ -215,14 +224,11 @@ def _marked_windows(candidates: DataFrame, window: int, buckets: int) -> DataFra
                 [pa.array(doc[rows[at]]), pa.array(tag[rows[at]].astype(np.int64)),
                  pa.array([x.tobytes() for x in pairs], pa.binary())], names=["_doc", "_tag", "runs"])
 
-    def dealt(rows: DataFrame) -> DataFrame:
-        return rows.repartition("bucket").sortWithinPartitions("bucket")
-
     # With all columns of the texts, the last step can use the same shuffle of them.
     hashed = candidates.select("_doc", "_tag", "_text", "_anchors", "_rest") \
         .mapInArrow(windows, "bucket long, c0 binary, c1 binary, c2 binary, c3 binary, c4 binary")
-    runs = dealt(hashed).mapInArrow(marked, "bucket long, c0 binary, c1 binary, c2 binary, c3 binary")
-    return dealt(runs).mapInArrow(by_document, "_doc long, _tag long, runs binary") \
+    runs = _dealt(hashed).mapInArrow(marked, "bucket long, c0 binary, c1 binary, c2 binary, c3 binary")
+    return _dealt(runs).mapInArrow(by_document, "_doc long, _tag long, runs binary") \
         .groupBy(_short_key().alias("_key")).agg(F.collect_list(F.struct("_doc", "_tag", "runs")).alias("_windows"))
 
 
