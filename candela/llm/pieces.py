@@ -16,10 +16,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +53,13 @@ class PieceEncoder:
         self._bytes = {int(p[3:5], 16): i for i, p in names if m.is_byte(i)}
         self._ids = {p: i for i, p in names if not (m.is_byte(i) or m.is_control(i) or m.is_unknown(i))}
         self._score = {p: m.get_score(i) for p, i in self._ids.items()}
-        self._text = {i: p.replace(MARK, " ").encode() for p, i in self._ids.items()} \
+        texts = {i: p.replace(MARK, " ").encode() for p, i in self._ids.items()} \
             | {i: bytes([b]) for b, i in self._bytes.items()}
+        self._texts = pa.array([texts.get(i, b"") for i in range(m.vocab_size())], pa.binary())
         self._longest = max(map(len, self._ids))
         self._pairs: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, tuple[int, ...]] = {}
+        # The ids of a word, 4 bytes each, by the word without its first mark.
+        self._words: dict[str, bytes] = {}
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of `left + right` ends with just these two pieces."""
@@ -103,20 +108,34 @@ class PieceEncoder:
                 else:
                     found += [self._bytes[b] for b in reversed(piece.encode("utf-8", "replace"))]
                 at = starts[at]
-            self._words[word] = tuple(reversed(found))
+            self._words[word[1:]] = array("i", reversed(found)).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    @staticmethod
+    def _marked(text: str) -> list[str]:
+        """The marked words of a text, each without its first mark."""
+        if MARK not in text and "  " not in text and text[-1] != " " and text[0] != " ":
+            return text.split(" ")
+        return [word[1:] for word in _WORD.findall(MARK + text.replace(" ", MARK))]
+
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The ids of whole texts; null and empty texts have none."""
-        marked = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        marked = [self._marked(t) if t else [] for t in texts]
         distinct = set().union(*marked)
         if len(self._words) + len(distinct) > CACHED_WORDS:
             self._words.clear()
-        self._segment(sorted(distinct - self._words.keys()))
-        return [[i for w in words for i in self._words[w]] for words in marked]
+        self._segment(sorted(MARK + word for word in distinct - self._words.keys()))
+        found = [b"".join(map(self._words.__getitem__, words)) for words in marked]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids from `encode`; a U+2581 of the text itself comes back as a space, as always in this format."""
-        return b"".join(map(self._text.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The texts of ids from `encode`; a U+2581 of the text itself comes back as a space, as always in this format."""
+        texts = self._texts.take(ids.flatten())
+        # The pieces of a batch stand behind each other, so a text runs from its first piece to the next text's.
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        places = np.frombuffer(texts.buffers()[1], np.int32)[ends] if len(texts) else np.zeros(len(ends), np.int32)
+        whole = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(places), texts.buffers()[2]])
+        return pc.utf8_slice_codeunits(whole.cast(pa.string()), 1)
 
 
 @lru_cache(maxsize=1)
@@ -133,9 +152,8 @@ def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
                 ids = encoder.encode(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32()))],
-                    names=["doc_id", "n_pieces", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column(0), ids.value_lengths().cast(pa.int64()), ids],
+                                                 names=["doc_id", "n_pieces", "ids"])
 
     return docs.select(F.col(key).cast("long"), F.col(text).cast("string")) \
         .mapInArrow(encoded, "doc_id long, n_pieces long, ids array<int>")
@@ -148,8 +166,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
-                texts = [encoder.decode(x or []) for x in part.column(2).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                yield pa.RecordBatch.from_arrays([*part.columns, encoder.decode(part.column(2))],
                                                  names=["doc_id", "n_pieces", "ids", "text"])
 
     return encoded.select("doc_id", "n_pieces", "ids") \
