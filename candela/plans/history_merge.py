@@ -10,6 +10,7 @@ its responses unrecorded, so the next run applies them again; that is
 harmless, because the current bar of each (symbol_id, period_id, bar_start)
 is the one from the latest applied response in (fetched_at, response_id)
 order, the state that applying responses one by one in that order leaves.
+Those bars, one row per key, are published in <store>/bars_published/upto=<n>.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import history as H
 from candela.session import new_run_dir, use_utc
-from candela.sources.batches import compact_if_needed, next_batch_id, read_batches, read_or_none
+from candela.sources.batches import compact_if_needed, next_batch_id, publish, read_batches, read_or_none
 from candela.sources.tables import read_table
 
 # Jobs of this module that take (spark, data_dir), for the command line.
@@ -45,6 +46,8 @@ def apply_responses(spark: SparkSession, responses: DataFrame, store: str) -> in
     applied = read_or_none(spark, f"{store}/applied")
     if applied is not None:
         fresh = fresh.join(applied.select("response_id"), "response_id", "left_anti")
+        if fresh.isEmpty():
+            return None
     fresh_ids = fresh.select("response_id").distinct()
     batch = next_batch_id(spark, f"{store}/applied")
     bars = H.flatten_responses(fresh).select(*KEY, "fetched_at", "response_id", *_VALUES)
@@ -53,9 +56,14 @@ def apply_responses(spark: SparkSession, responses: DataFrame, store: str) -> in
     return batch
 
 
-def current_bars(spark: SparkSession, store: str) -> DataFrame:
+def merged_bars(rows: DataFrame) -> DataFrame:
     """Per key, the bar of the latest applied response containing it."""
-    return latest_per_key(read_batches(spark, f"{store}/bars")).select(*MERGED_COLUMNS)
+    return latest_per_key(rows).select(*MERGED_COLUMNS)
+
+
+def current_bars(spark: SparkSession, store: str) -> DataFrame:
+    """The merged bars of all batches in the store."""
+    return merged_bars(read_batches(spark, f"{store}/bars"))
 
 
 def upsert_candle_history(spark: SparkSession, data_dir: str, store: str | None = None,
@@ -69,4 +77,4 @@ def upsert_candle_history(spark: SparkSession, data_dir: str, store: str | None
     store = store or new_run_dir(spark, "upsert_candle_history")
     apply_responses(spark, read_table(spark, data_dir, "history_responses"), store)
     compact_if_needed(spark, f"{store}/bars", latest_per_key, compact_after)
-    return current_bars(spark, store)
+    return publish(spark, f"{store}/bars", merged_bars)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import history as H
 from candela.plans import catalog, history_merge
-from candela.sources.batches import compact
+from candela.sources.batches import batch_ids, compact, compacted, published
 from candela.sources.tables import read_table
 from tests.compare import bag
 
@@ -49,14 +49,14 @@ def test_merge_resumes_without_double_application(spark, scratch):
     partial = {r.bar_start.day: r.close for r in history_merge.current_bars(spark, store).collect()}
     assert partial == {1: 1, 2: 2}
     history_merge.apply_responses(spark, responses, store)
-    history_merge.apply_responses(spark, responses, store)
+    assert history_merge.apply_responses(spark, responses, store) is None
     final = history_merge.current_bars(spark, store).collect()
     assert {r.bar_start.day: (float(r.close), r.response_id) for r in final} == {
         1: (1.0, 1), 2: (2.5, 2), 3: (3.0, 2)}
     applied = spark.read.parquet(f"{store}/applied").groupBy("response_id").count().collect()
     assert {r.response_id: r["count"] for r in applied} == {1: 1, 2: 1, 4: 1}
-    # Folding the first batches into a generation leaves the table as it was.
-    assert compact(spark, f"{store}/bars", history_merge.latest_per_key) == 1
+    # Folding the first batch into a generation leaves the table as it was.
+    assert compact(spark, f"{store}/bars", history_merge.latest_per_key) == 0
     again = history_merge.current_bars(spark, store).collect()
     assert bag(again) == bag(final)
 
@@ -87,10 +87,24 @@ def test_download_writes_one_file_per_pair(spark, data_root, scratch):
 def test_upsert_job_compacts_when_asked(spark, data_root, scratch):
     data = f"{data_root}/sf0.01"
     store = f"{scratch}/store"
-    first = history_merge.upsert_candle_history(spark, data, store=store)
-    history_merge.upsert_candle_history(spark, data, store=store)
+    first = history_merge.upsert_candle_history(spark, data, store=f"{scratch}/at_once")
+    responses = read_table(spark, data, "history_responses")
+    for part in range(2):
+        history_merge.apply_responses(spark, responses.where(F.col("response_id") % 3 == part), store)
     again = history_merge.upsert_candle_history(spark, data, store=store, compact_after=1)
     assert bag(again.collect()) == bag(first.collect())
+    assert spark.read.parquet(compacted(f"{store}/bars")).count() > 0
+
+
+def test_applied_responses_add_no_batch(spark, data_root, scratch):
+    store = f"{scratch}/store"
+    first = history_merge.upsert_candle_history(spark, f"{data_root}/sf0.001", store=store)
+    assert history_merge.apply_responses(
+        spark, read_table(spark, f"{data_root}/sf0.001", "history_responses"), store) is None
+    assert batch_ids(spark, f"{store}/bars") == [0]
+    on_disk = spark.read.parquet(published(spark, f"{store}/bars"))
+    assert bag(on_disk.collect()) == bag(first.collect())
+    assert on_disk.count() == on_disk.select(*history_merge.KEY).distinct().count()
 
 
 def test_long_json_numbers_keep_every_digit(spark):
