@@ -104,15 +104,16 @@ def fit_languages(spark: SparkSession, labelled: DataFrame, text: str = "text",
                   families: Mapping[str, str] = FAMILIES, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit the machines on a bounded part of the rows that have a text and a language.
 
-    Executors turn whole texts into feature vectors; only those of the chosen rows are gathered.
+    About `per_language` different texts of each language are chosen, however many copies a text has.
+    Executors turn whole texts into feature vectors; only those of the chosen texts are gathered.
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("lang")) \
-        .where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+        .where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text"))
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not counts:
         return LanguageModel(np.zeros((0, FEATURES), "f4"), np.zeros(0, str), families)
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, per_language / n))])
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
+    chance = F.pmod("hash", F.lit(1 << 20)) / float(1 << 20)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +122,8 @@ def fit_languages(spark: SparkSession, labelled: DataFrame, text: str = "text",
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], kind) for i, kind in
                                               enumerate((pa.string(), pa.binary()))], names=["lang", "features"])
 
-    sample = rows.where(chance < share[F.col("lang")]).mapInArrow(features, "lang string, features binary").toArrow()
+    chosen = rows.where(chance < share[F.col("lang")]).dropDuplicates(["lang", "hash"]).select("text", "lang")
+    sample = chosen.mapInArrow(features, "lang string, features binary").toArrow()
     x = np.frombuffer(b"".join(sample["features"].to_pylist()), "<f4").reshape(-1, FEATURES)
     return LanguageModel(x, np.array(sample["lang"].to_pylist(), str), families)
 

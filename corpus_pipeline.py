@@ -31,9 +31,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near-duplicates."""
-    groups = simhash_groups(spark, docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest doc_id of every group of near-duplicates.
+
+    Rows without a doc_id can't be told apart, so all of them stay, as do rows that repeat a kept doc_id.
+    """
+    firsts = simhash_groups(spark, docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
