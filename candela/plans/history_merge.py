@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import history as H
-from candela.session import new_run_dir, use_utc
+from candela.session import materialize, new_run_dir, use_utc
 from candela.sources.batches import compact_if_needed, next_batch_id, publish, read_batches, read_or_none
 from candela.sources.tables import read_table
 
@@ -45,7 +45,10 @@ def apply_responses(spark: SparkSession, responses: DataFrame, store: str) -> in
     fresh = responses.where(H.is_valid())
     applied = read_or_none(spark, f"{store}/applied")
     if applied is not None:
-        fresh = fresh.join(applied.select("response_id"), "response_id", "left_anti")
+        # Only ids meet the ledger. The new ones are stored, so Spark knows their size when it joins them to the bodies.
+        asked = responses.where(F.col("status_code") == 200).select("response_id").distinct()
+        new = asked.join(applied.select("response_id"), "response_id", "left_anti")
+        fresh = fresh.join(materialize(spark, new, "new_responses"), "response_id", "left_semi")
         if fresh.isEmpty():
             return None
     fresh_ids = fresh.select("response_id").distinct()

@@ -19,18 +19,20 @@ from candela.plans.catalog import (
     HISTORY_PERIOD,
     HISTORY_START,
     candles_of_pairs,
+    download_selected_history,
     select_new_pairs,
     selected_history,
 )
 from candela.plans.quotes import load_quote_bars
-from candela.session import materialize, use_utc
-from candela.sources.tables import read_table
+from candela.session import materialize, new_run_dir, use_utc
+from candela.sources.files import scan_candle_csv
 
 # Jobs of this module that take (spark, data_dir), for the command line.
 JOBS = (
     "symbol_extremes_report",
     "symbol_averages_report",
     "candle_report",
+    "downloaded_candles_report",
     "quote_report",
 )
 
@@ -126,6 +128,18 @@ def candle_report(spark: SparkSession, data_dir: str, n: int = 20, start: str =
     return _stack([*extremes_parts(bars, n), *averages_parts(bars, n)]).select(*SYMBOL_REPORT_COLUMNS)
 
 
+def downloaded_candles_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 20) -> DataFrame:
+    """Candle comparison from files: write each selected pair's download as CSV, read the files back, compare.
+
+    The files stay in <out>/candles, so the comparison can be repeated without the downloads.
+    """
+    out = out_dir or new_run_dir(spark, "downloaded_candles_report")
+    download_selected_history(spark, data_dir, out_dir=out)
+    bars = B.candle_bars(scan_candle_csv(spark, f"{out}/candles"), columns=list(B.OHLC))
+    bars = materialize(spark, bars, "candle_bars")
+    return _stack([*extremes_parts(bars, n), *averages_parts(bars, n)]).select(*SYMBOL_REPORT_COLUMNS)
+
+
 # Column types of the stacked quote report; each part fills the columns it has.
 QUOTE_REPORT_TYPES = {
     "result": "string", "symbol": "string", "position": "int", "bar_start": "timestamp",

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from candela.operators import history as H
-from candela.plans import catalog, history_merge
+from candela.plans import catalog, history_merge, reports
 from candela.sources.batches import batch_ids, compact, compacted, published
 from candela.sources.tables import read_table
 from tests.compare import bag
@@ -84,6 +84,16 @@ def test_download_writes_one_file_per_pair(spark, data_root, scratch):
     assert bag(spark.read.parquet(f"{scratch}/failed").collect()) == bag(failed.collect())
 
 
+def test_report_from_written_files_equals_one_from_the_bars(spark, data_root, scratch):
+    found = reports.downloaded_candles_report(spark, f"{data_root}/sf0.01", out_dir=scratch)
+    bars = spark.read.parquet(f"{scratch}/bars") \
+        .withColumn("symbol", F.regexp_replace("symbol_id", "^BINANCE_SPOT_", ""))
+    expected = reports._stack([*reports.extremes_parts(bars), *reports.averages_parts(bars)])
+    rows = found.collect()
+    assert {r.result for r in rows} == {"peak", "trough", "avg_close", "avg_high", "avg_low", "lowest_close", "day_avg"}
+    assert bag(rows) == bag(expected.collect())
+
+
 def test_upsert_job_compacts_when_asked(spark, data_root, scratch):
     data = f"{data_root}/sf0.01"
     store = f"{scratch}/store"
