@@ -129,15 +129,15 @@ def place_pieces(spark: SparkSession, pieces: DataFrame, size: int = SEQUENCE_TO
 
 def pack_documents(spark: SparkSession, docs: DataFrame, definition: str, key: str = "doc_id",
                    text: str = "text", size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """Pack whole documents; one row per piece with its place and the crc32 of its ids.
+    """Pack whole documents; one row per piece with its ids (little-endian 32-bit) and its place.
 
     Null texts count as empty: a document of the end id alone. An empty table gives no rows.
     """
-    pieces = token_pieces(docs, definition, key, text, size, end_id) \
-        .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return place_pieces(spark, materialize(spark, pieces, "packing"), size)
+    pieces = token_pieces(docs, definition, key, text, size, end_id)
+    return place_pieces(spark, materialize(spark, pieces, "packing", compression="zstd"), size)
 
 
 def pack_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pack the documents table into sequences of 1024 tokens."""
-    return pack_documents(spark, read_table(spark, sf_dir, "documents"), tokenizer_json())
+    """Pack the documents table into sequences of 1024 tokens: the place of each piece and the crc32 of its ids."""
+    return pack_documents(spark, read_table(spark, sf_dir, "documents"), tokenizer_json()) \
+        .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

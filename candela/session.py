@@ -60,8 +60,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/candela/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write `df` once below the shared folder and read it back.
+def materialize(spark: SparkSession, df: DataFrame, job: str, **options: str) -> DataFrame:
+    """Write `df` once below the shared folder, with these Parquet options, and read it back.
 
     Used where a job reads the same derived table from several branches that
     need different columns (so their shuffles cannot be reused): the raw
@@ -69,5 +69,5 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     table, and the lineage is cut, so a lost executor does not recompute it.
     """
     path = f"{new_run_dir(spark, job)}/stage"
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return spark.read.parquet(path)
