@@ -17,6 +17,7 @@ passage in a third of all documents costs one entry per task, not one per docume
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -31,6 +32,7 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 _PLACES = 24  # bits of a word position in the address of an anchor; positions beyond wrap
 _CHUNK = 2000  # documents hashed together
 _BUCKETS_PER_PARTITION = 4
+_WORD = re.compile(rb"\S+")
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, (2, 64), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -39,6 +41,22 @@ def _words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").split() if text else []
 
 
+def _cut(text: str, stay: np.ndarray) -> str:
+    """The text without the words that don't stay; all else is as it was.
+
+    Of the white space on both sides of a cut, the one with more line breaks is kept.
+    """
+    data, kept = text.encode("utf-8", "replace"), np.flatnonzero(stay).tolist()
+    if not kept:
+        return ""
+    words = [m.span() for m in _WORD.finditer(data)]
+    parts = [data[:words[0][0]]]
+    for a, b in zip(kept, kept[1:]):
+        sides = data[words[a][1]:words[a + 1][0]], data[words[b - 1][1]:words[b][0]]
+        parts += data[slice(*words[a])], max(sides, key=lambda x: x.count(b"\n"))
+    return b"".join([*parts, data[slice(*words[kept[-1]])], data[words[-1][1]:]]).decode()
+
+
 def _hash_words(words: list[bytes]) -> np.ndarray:
     from xxhash import xxh3_64_intdigest
 
@@ -237,11 +255,11 @@ def _short_key() -> Column:
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """All columns of `docs` with the kept words as text, plus n_words and n_removed.
+    """All columns of `docs` with repeated words cut from the text, plus n_words and n_removed.
 
     A word goes if it is under a window whose words also start earlier: in a document with a
-    smaller key, or further up in the same one. Windows are judged on the texts as given. Null
-    texts have no words and become empty. Rows that share a key are ordered by a hash of their text;
+    smaller key, or further up in the same one. Windows are judged on the texts as given. Texts
+    that lose no word stay as they are, null ones too. Rows that share a key are ordered by a hash of their text;
     rows that share both count as one document. Null keys come first. `window` is 14 to 64 words.
     """
     if not PERIOD < window <= 64:
@@ -264,14 +282,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                     words = _words(content)
                     runs = b"".join(m["runs"] for m in marks or () if (m["_doc"], m["_tag"]) == (doc, tag))
                     if not runs:
-                        rows.append((b" ".join(words).decode(), len(words), 0))
+                        rows.append((content, len(words), 0))
                         continue
                     edges = np.zeros(len(words) + 1, np.int64)
                     start, length = np.frombuffer(runs, "<u4").reshape(-1, 2).astype(np.int64).T
                     np.add.at(edges, start, 1)
                     np.add.at(edges, start + length - 1 + window, -1)
                     stay = np.cumsum(edges[:-1]) == 0
-                    rows.append((b" ".join([words[i] for i in np.flatnonzero(stay)]).decode(), len(words), int((~stay).sum())))
+                    rows.append((_cut(content, stay), len(words), int((~stay).sum())))
                 yield pa.RecordBatch.from_arrays(
                     [part["_rest"], *[pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64()))]],
                     names=["_rest", "_kept", "n_words", "n_removed"])
@@ -286,6 +304,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
 
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove repeated passages from the documents table: words, removed words and SHA-256 of the rest."""
+    """Remove repeated passages from the documents table: words, removed words and SHA-256 of the rest.
+
+    The digest is of the kept words with single spaces between them.
+    """
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
     return remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text")) \
-        .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+        .select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
