@@ -85,10 +85,12 @@ class LanguageModel:
                 rows = (languages == a) | (languages == b)
                 self._pairs[a, b] = fit_machine(x[rows], np.where(languages[rows] == a, 1, -1))
 
-    def predict(self, features: np.ndarray | None) -> tuple[str, float]:
-        """The language and a score from 0 to 1; und and 0 without letters or without a fitted language."""
-        if features is None or not self.families:
+    def predict(self, features: np.ndarray | None) -> tuple[str | None, float]:
+        """The language and a score from 0 to 1; und and 0 without letters, None and 0 without a fitted language."""
+        if features is None:
             return UNKNOWN, 0.0
+        if not self.families:
+            return None, 0.0
         margins = [float(features @ w[:-1] + w[-1]) for w in self._family]
         family = self.families[int(np.argmax(margins))] if margins else self.families[0]
         sure, wins = [max(margins)] if margins else [], dict.fromkeys(self.members[family], 0.0)

@@ -26,8 +26,12 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be identified: those without any letter."""
-    return add_language(docs, fit_languages(spark, docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Drop documents in which no language can be identified: those without any letter.
+
+    Without labels there is no language to tell, and documents with letters stay all the same.
+    """
+    found = add_language(docs, fit_languages(spark, docs))
+    return found.where(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

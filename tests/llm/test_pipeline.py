@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -43,6 +44,13 @@ def test_each_stage_on_odd_documents(spark, docs):
     assert {r["doc_id"] for r in packed(spark, docs, "").collect()} == {None, *TEXTS}
 
 
+def test_documents_without_labels_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = pipeline.keep_known_languages(spark, unlabelled, "")
+    assert texts(kept) == {i: t for i, t in TEXTS.items() if i not in (4, 5, 6)}
+    assert kept.where("doc_id is null").count() == 2
+
+
 def test_empty_table_passes_all_stages(spark, docs):
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
