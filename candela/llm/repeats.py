@@ -22,7 +22,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.sources.tables import read_table
@@ -116,6 +116,15 @@ def _first_of_equal(keys: Sequence[np.ndarray], order: Sequence[np.ndarray]) ->
     return rows, first, (np.bincount(run) > 1)[run] if len(rows) else first
 
 
+def _repeats(keys: Sequence[np.ndarray], place: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each run of equal keys, and the rows whose keys are at an earlier place too."""
+    rows, first, _ = _first_of_equal(keys, place)
+    firsts = rows[first]
+    head = firsts[np.cumsum(first) - 1]
+    # Equal documents under one key have the same places, which are no repeats of themselves.
+    return firsts, rows[np.logical_or.reduce([c[rows] != c[head] for c in place])]
+
+
 def _runs(place: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Windows (documents, tags, starts) as runs of neighbours: document, tag, first start, length."""
     order = np.lexsort(list(reversed(place)))
@@ -188,7 +197,7 @@ def _marked_windows(candidates: DataFrame, window: int, buckets: int) -> DataFra
     """Per document the starts of windows whose words start earlier too."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            parts = [[np.zeros(0, t)] for t in ("<u8", "<u8", "<u2", "<i8", "<u2", "<u4")]
+            parts = [[np.zeros(0, t)] for t in ("<u8", "<u8", "<u2", "<i8", "<i8", "<u4")]
             for doc, tag, text, anchors in zip(chunk["_doc"], chunk["_tag"], chunk["_text"], chunk["_anchors"]):
                 words = _hash_words(_words(text))
                 if len(words) < window:
@@ -207,20 +216,19 @@ def _marked_windows(candidates: DataFrame, window: int, buckets: int) -> DataFra
                         np.full(len(starts), doc), np.full(len(starts), tag), starts)):
                     part.append(values.astype(part[0].dtype))
             near, one, two, *place = (np.concatenate(p) for p in parts)
-            rows, first, _ = _first_of_equal([one, two], place)
-            sent, known = rows[first], rows[~first]
+            sent, known = _repeats([one, two], place)
             yield _deal(near[sent] % np.uint64(buckets), [c[sent] for c in (one, two, *place)])
             # What repeats here is settled.
             doc, tag, start, length = _runs([c[known] for c in place])
-            yield _deal(doc % buckets, [np.zeros((len(doc), 0), np.uint64), length, doc, tag, start])
+            yield _deal((doc ^ tag) % buckets, [np.zeros((len(doc), 0), np.uint64), length, doc, tag, start])
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
-        for one, two, doc, tag, start in _by_bucket(batches, ("<u8", "<u2", "<i8", "<u2", "<u4"), "<u4"):
+        for one, two, doc, tag, start in _by_bucket(batches, ("<u8", "<u2", "<i8", "<i8", "<u4"), "<u4"):
             runs = [doc, tag, start, two]
             if len(one):
-                rows, first, _ = _first_of_equal([one, two], [doc, tag, start])
-                runs = _runs([c[rows[~first]] for c in (doc, tag, start)])
+                _, known = _repeats([one, two], [doc, tag, start])
+                runs = _runs([c[known] for c in (doc, tag, start)])
             found.append(runs)
             size += len(runs[0])
             if size > 4_000_000:
@@ -231,15 +239,15 @@ def _marked_windows(candidates: DataFrame, window: int, buckets: int) -> DataFra
 
     def by_bucket(found: list[list[np.ndarray]]) -> pa.RecordBatch:
         runs = [np.concatenate(c) for c in zip(*found)]
-        return _deal(runs[0] % buckets, runs)
+        return _deal((runs[0] ^ runs[1]) % buckets, runs)
 
     def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, tag, *run in _by_bucket(batches, ("<i8", "<u2", "<u4", "<u4")):
+        for doc, tag, *run in _by_bucket(batches, ("<i8", "<i8", "<u4", "<u4")):
             rows, first, _ = _first_of_equal([doc, tag], run)
             at = np.flatnonzero(first)
             pairs = np.split(np.stack(run, axis=1)[rows], at[1:])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[rows[at]]), pa.array(tag[rows[at]].astype(np.int64)),
+                [pa.array(doc[rows[at]]), pa.array(tag[rows[at]]),
                  pa.array([x.tobytes() for x in pairs], pa.binary())], names=["_doc", "_tag", "runs"])
 
     # With all columns of the texts, the last step can use the same shuffle of them.
@@ -259,8 +267,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     A word goes if it is under a window whose words also start earlier: in a document with a
     smaller key, or further up in the same one. Windows are judged on the texts as given. Texts
-    that lose no word stay as they are, null ones too. Rows that share a key are ordered by a hash of their text;
-    rows that share both count as one document. Null keys come first. `window` is 14 to 64 words.
+    that lose no word stay as they are, null ones too. Rows that share a key are ordered by a 64-bit hash of
+    their text. Of equal texts under one key, one counts as the first. Null keys come first. `window` is 14 to 64 words.
     """
     if not PERIOD < window <= 64:
         raise ValueError("a window has 14 to 64 words")
@@ -270,7 +278,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     texts = docs.select(
         F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("_doc"),
-        F.xxhash64(content).bitwiseAND(0xFFFF).alias("_tag"), content.alias("_text"), F.struct(*others).alias("_rest")) \
+        F.xxhash64(content).alias("_tag"), content.alias("_text"), F.struct(*others).alias("_rest")) \
         .select(_short_key().alias("_key"), "*")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,8 +286,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
             for low in range(0, batch.num_rows, _CHUNK):
                 part = batch.slice(low, _CHUNK)
                 rows = []
-                for doc, tag, content, marks in zip(*(part[c].to_pylist() for c in ("_doc", "_tag", "_text", "_windows"))):
+                for doc, tag, content, marks, copy in zip(
+                        *(part[c].to_pylist() for c in ("_doc", "_tag", "_text", "_windows", "_copy"))):
                     words = _words(content)
+                    if copy > 1 and len(words) >= window:  # all its windows are in the first copy
+                        rows.append(("", len(words), len(words)))
+                        continue
                     runs = b"".join(m["runs"] for m in marks or () if (m["_doc"], m["_tag"]) == (doc, tag))
                     if not runs:
                         rows.append((content, len(words), 0))
@@ -297,7 +309,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     marked = _marked_anchors(texts, window, buckets)
     windows = _marked_windows(texts.join(marked, "_key"), window, buckets)
     rest = texts.schema["_rest"].dataType.simpleString()
-    return texts.join(windows, "_key", "left").select("_doc", "_tag", "_text", "_windows", "_rest") \
+    # The join has dealt the rows by _key already, so numbering equal ones takes no other shuffle.
+    copy = F.row_number().over(Window.partitionBy("_key", "_doc", "_tag").orderBy("_tag"))
+    return texts.join(windows, "_key", "left").select("_doc", "_tag", "_text", "_windows", "_rest", copy.alias("_copy")) \
         .mapInArrow(kept, f"_rest {rest}, _kept string, n_words long, n_removed long") \
         .select(*[F.col("_kept").alias(text) if c == text else F.col(f"_rest.`{c}`") for c in docs.columns
                   if c not in ("n_words", "n_removed")], "n_words", "n_removed")
