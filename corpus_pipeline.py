@@ -15,7 +15,7 @@ from candela.llm.packing import pack_documents
 from candela.llm.repeats import remove_repeats
 from candela.llm.secrets import redact_secrets
 from candela.llm.simhash import simhash_groups
-from candela.session import new_run_dir
+from candela.session import materialize, new_run_dir
 from candela.sources.tables import read_table
 
 
@@ -35,12 +35,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near-duplicates.
+    """Keep one document of every group of near-duplicates: the one with the smallest doc_id, if any has one.
 
-    Rows without a doc_id can't be told apart, so all of them stay, as do rows that repeat a kept doc_id.
+    Rows are told apart by a number of their own, so copies without a doc_id or under the same one go too.
     """
-    firsts = simhash_groups(spark, docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
+    # The numbers depend on how rows are dealt, so they are stored with the texts.
+    rows = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "near_duplicates", compression="zstd")
+    groups = simhash_groups(spark, rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    firsts = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(firsts.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

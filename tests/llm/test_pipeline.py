@@ -32,9 +32,9 @@ def test_each_stage_on_odd_documents(spark, docs):
     language, near, repeated, secret, packed = (f for _, f in pipeline.STAGES)
     assert texts(language(spark, docs, "")) == {i: t for i, t in TEXTS.items() if i not in (4, 5, 6)}
     kept = near(spark, docs, "")
-    # Of equal texts, and of those without words, the first stays; so do rows without a number.
+    # Of equal texts, and of those without words, the first stays, also among rows without a number.
     assert texts(kept) == {i: t for i, t in TEXTS.items() if i not in (3, 5)}
-    assert kept.where("doc_id is null").count() == 2
+    assert kept.where("doc_id is null").count() == 1
     cut = texts(repeated(spark, docs, ""))
     assert cut[7] == TEXTS[7] and cut[8] == "second text with other words, then"
     assert len(cut) == len(TEXTS)
@@ -44,6 +44,13 @@ def test_each_stage_on_odd_documents(spark, docs):
     assert {r["doc_id"] for r in packed(spark, docs, "").collect()} == {None, *TEXTS}
 
 
+def test_copies_go_whatever_their_number(spark):
+    rows = [(None, "one text of a few words"), (7, "one text of a few words"), (7, "one text of a few words"),
+            (3, "something else altogether"), (3, "and a third one, not like the others"), (9, "something else altogether")]
+    kept = pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == sorted([rows[1], rows[3], rows[4]])
+
+
 def test_documents_without_labels_stay(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = pipeline.keep_known_languages(spark, unlabelled, "")
