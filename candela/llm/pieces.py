@@ -5,11 +5,10 @@ A worker sorts the distinct words of a batch, which lists the paths of their
 trie depth-first, and keeps the forward states of the current path: a word
 only computes the states after the prefix it shares with the one before.
 
-The state of a prefix is its best last piece. For unigram models that is the one
-with the highest sum of scores (Viterbi). In pair-merging models scores are merge
-priorities, not probabilities. There the best last piece is the only one that
-merging would leave beside the piece before it, which gives exactly the pieces
-that merging gives.
+Models must be pair-merging ones, whose scores are merge priorities, not
+probabilities. The state of a prefix is its last piece: the only one that merging
+would leave beside the piece before it, which gives exactly the pieces that
+merging gives. Other models, such as unigram ones, are refused.
 """
 
 from __future__ import annotations
@@ -47,7 +46,10 @@ class PieceEncoder:
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+        if ModelProto.FromString(model).trainer_spec.model_type != TrainerSpec.BPE:
+            raise ValueError("only pair-merging (BPE) models can be encoded")
         m = SentencePieceProcessor(model_proto=model)
         names = [(i, m.id_to_piece(i)) for i in range(m.vocab_size())]
         self._bytes = {int(p[3:5], 16): i for i, p in names if m.is_byte(i)}
