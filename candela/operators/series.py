@@ -179,3 +179,20 @@ def lowest_close_days(bars: DataFrame, key: str | Keys = "symbol") -> DataFrame:
 def mean_lowest_close_by_day(lowest: DataFrame) -> DataFrame:
     """Average the per-series lowest closes by day of month; every tied row counts."""
     return lowest.groupBy("day").agg(exact_mean("min_close").alias("avg_min_close"))
+
+
+def performance_by_age(bars: DataFrame, key: str | Keys = "symbol", ts: str = "bar_start") -> DataFrame:
+    """How all series fare with age: closes relative to each series' first day, by days since then.
+
+    Only closes above zero count, and of several bars on one day the latest. Days without a bar leave a
+    gap. `pairs` series have a bar at an age, and `below_start` of them closed below their first day.
+    """
+    keys = _keys(key)
+    days = (bars.where(F.col("close") > 0).groupBy(*keys, F.to_date(ts).alias("_day"))
+            .agg(F.max_by("close", ts).alias("close")))
+    starts = days.groupBy(*keys).agg(F.min("_day").alias("_first"), F.min_by("close", "_day").alias("_start"))
+    aged = join_per_series(days, starts, keys, spread_by=("_day",))
+    ratio = F.col("close").cast("double") / F.col("_start").cast("double")
+    return aged.groupBy(F.date_diff("_day", "_first").alias("age_days")).agg(
+        F.count("*").alias("pairs"), F.avg(ratio).alias("avg_ratio"),
+        F.count_if(F.col("close") < F.col("_start")).alias("below_start"))

@@ -9,7 +9,7 @@ from candela.functions.parse import exact_mean, strip_affixes
 from candela.operators import catalog as C
 from candela.operators import history as H
 from candela.operators.bars import CANDLE_PREFIX, FILE_SUFFIX, candle_bars
-from candela.operators.series import join_per_series
+from candela.operators.series import join_per_series, performance_by_age
 from candela.session import materialize, new_run_dir, use_utc
 from candela.sources.sinks import write_candle_files, write_catalog_export, write_table
 from candela.sources.tables import read_table
@@ -26,6 +26,8 @@ JOBS = (
     "failed_history_requests",
     "download_selected_history",
     "acquire_market_data",
+    "plan_history_requests",
+    "new_listing_performance",
 )
 
 
@@ -163,3 +165,16 @@ def acquire_market_data(spark: SparkSession, data_dir: str, out_dir: str | None
     catalog, _ = _catalog(spark, data_dir)
     write_catalog_export(C.catalog_export(catalog), f"{out}/symbols_csv")
     return download_selected_history(spark, data_dir, out_dir=out)
+
+
+def plan_history_requests(spark: SparkSession, data_dir: str, period: str = HISTORY_PERIOD,
+                          start: str = HISTORY_START) -> DataFrame:
+    """The next history request of every selected new pair: continue, or start again."""
+    pairs = select_new_pairs(spark, data_dir)
+    return H.next_requests(read_table(spark, data_dir, "history_responses"), pairs, period, start.removesuffix("Z"))
+
+
+def new_listing_performance(spark: SparkSession, data_dir: str, start: str = HISTORY_START) -> DataFrame:
+    """Closes of the selected new pairs relative to their first day, averaged by days since then."""
+    bars = candles_for_pairs(spark, data_dir).where(F.col("bar_start") >= F.lit(start).cast("timestamp"))
+    return performance_by_age(bars)

@@ -510,6 +510,68 @@ FROM history_bars
 QUALIFY row_number() OVER (PARTITION BY symbol_id, period_id, bar_start
                            ORDER BY fetched_at DESC, response_id DESC) = 1"""
 
+PLAN_HISTORY_REQUESTS_SQL = _with(HISTORY_BARS, NEW_PAIRS) + f"""
+SELECT p.symbol_id, coalesce(strftime(b.newest, '%Y-%m-%dT%H:%M:%S'), '2021-01-01T00:00:00') AS time_start,
+       CASE WHEN b.newest IS NOT NULL THEN 'continue' WHEN r.valid > 0 THEN 'empty'
+            WHEN r.symbol_id IS NOT NULL THEN 'failed' ELSE 'new' END AS reason, r.last_status
+FROM (SELECT DISTINCT symbol_id FROM new_pairs) p
+LEFT JOIN (SELECT symbol_id, max(bar_start) AS newest FROM history_bars WHERE period_id = '1DAY' GROUP BY 1) b
+  USING (symbol_id)
+LEFT JOIN (SELECT symbol_id, count(*) FILTER ({_VALID}) AS valid,
+                  arg_max(status_code, (fetched_at, response_id)) AS last_status
+           FROM history_responses WHERE period_id = '1DAY' GROUP BY 1) r USING (symbol_id)"""
+
+NEW_LISTING_PERFORMANCE_SQL = _with(CANDLE_BARS, NEW_PAIRS) + """,
+days AS (
+  SELECT symbol, CAST(bar_start AS DATE) AS day, arg_max(close, bar_start) AS close FROM candle_bars
+  WHERE source_file IN (SELECT symbol_id || '.csv' FROM new_pairs) AND bar_start >= '2021-01-01' AND close > 0
+  GROUP BY 1, 2),
+aged AS (
+  SELECT close, day, first_value(close) OVER w AS start, first_value(day) OVER w AS listed FROM days
+  WINDOW w AS (PARTITION BY symbol ORDER BY day))
+SELECT CAST(day - listed AS INTEGER) AS age_days, count(*) AS pairs,
+       avg(close::DOUBLE / start::DOUBLE) AS avg_ratio, count(*) FILTER (close < start) AS below_start
+FROM aged GROUP BY 1"""
+
+# ---------------------------------------------------------------- whole price files
+
+_QUOTE_PRICES = f"""
+SELECT 'quote' AS feed, source_file, line_no,
+       CAST(try_strptime(regexp_replace(fecha, {_DAY_FIRST}, '\\3-\\2-\\1'), '%Y-%m-%d') AS TIMESTAMP) AS bar_start,
+       {_LOCALE.format(c="apertura")} AS open, {_LOCALE.format(c="maximo")} AS high,
+       {_LOCALE.format(c="minimo")} AS low, {_LOCALE.format(c="ultimo")} AS close
+FROM quote_rows"""
+
+AUDIT_PRICE_FILES_SQL = f"""
+WITH lines AS (
+  SELECT 'candle' AS feed, source_file, line_no,
+         CASE WHEN regexp_matches(time_period_start, '^\\s*[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}')
+              THEN {_UTC_TS.format(c="time_period_start")} END AS bar_start,
+         TRY_CAST(price_open AS DECIMAL(18,8)) AS open, TRY_CAST(price_high AS DECIMAL(18,8)) AS high,
+         TRY_CAST(price_low AS DECIMAL(18,8)) AS low, TRY_CAST(price_close AS DECIMAL(18,8)) AS close
+  FROM candle_rows UNION ALL {_QUOTE_PRICES}),
+fates AS (
+  SELECT *, CASE WHEN bar_start IS NULL THEN 'undated'
+                 WHEN row_number() OVER (PARTITION BY feed, source_file, bar_start ORDER BY line_no) > 1 THEN 'repeated'
+                 ELSE 'bar' END AS fate FROM lines)
+SELECT feed, source_file, count(*) AS lines, count(*) FILTER (fate = 'undated') AS undated,
+       count(*) FILTER (fate = 'repeated') AS repeated, count(*) FILTER (fate = 'bar') AS bars,
+       count(*) FILTER (fate = 'bar' AND open + high + low + close IS NULL) AS unpriced,
+       count(*) FILTER (fate = 'bar' AND open + high + low + close IS NOT NULL
+                        AND (high < greatest(open, low, close) OR low > least(open, close))) AS inconsistent,
+       min(bar_start) FILTER (fate = 'bar') AS first_bar, max(bar_start) FILTER (fate = 'bar') AS last_bar
+FROM fates GROUP BY ALL"""
+
+SQL_OVER_BARS_SQL = _with(QUOTE_BARS) + """,
+peaks AS (
+  SELECT symbol, bar_start, close, max(close) OVER (PARTITION BY symbol ORDER BY bar_start) AS peak_close
+  FROM quote_bars WHERE close > 0),
+dated AS (
+  SELECT *, min(bar_start) OVER (PARTITION BY symbol, peak_close) AS peak_start,
+         1 - close::DOUBLE / peak_close::DOUBLE AS drawdown FROM peaks)
+SELECT symbol, peak_start, peak_close, bar_start AS trough_start, close AS trough_close, drawdown FROM dated
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY drawdown DESC, bar_start) = 1"""
+
 # ---------------------------------------------------------------- trades
 
 DEDUPE_TRADE_TICKS_SQL = _with(TRADES) + """

@@ -107,17 +107,25 @@ def stage_then_convert_quote_files(spark: SparkSession, data_dir: str, out_dir:
     return spark.read.parquet(f"{out}/converted")
 
 
-# Each instrument's worst fall from an earlier close, with the first peak and trough it has.
+# Each instrument's worst fall from an earlier close, with the first peak and trough it has. The highest close
+# so far comes from the months before and from the month itself, so no window holds more than a month of bars.
 WORST_FALL_SQL = """
 WITH closes AS (
-  SELECT symbol, bar_start, close,
-         max(struct(close, -unix_micros(bar_start) AS earliest)) OVER (
-           PARTITION BY symbol ORDER BY bar_start) AS peak
+  SELECT symbol, bar_start, close, date_trunc('month', bar_start) AS month,
+         struct(close, -unix_micros(bar_start) AS earliest) AS top
   FROM bars WHERE close > 0),
+months AS (
+  SELECT symbol, month, max(max(top)) OVER (
+           PARTITION BY symbol ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top
+  FROM closes GROUP BY symbol, month),
 falls AS (
-  SELECT *, 1 - CAST(close AS DOUBLE) / CAST(peak.close AS DOUBLE) AS fall FROM closes),
+  SELECT symbol, bar_start, close, greatest(peak_of_month, top) AS peak
+  FROM (SELECT symbol, month, bar_start, close,
+               max(top) OVER (PARTITION BY symbol, month ORDER BY bar_start) AS peak_of_month FROM closes)
+  JOIN months USING (symbol, month)),
 worst AS (
-  SELECT symbol, max(struct(fall, -unix_micros(bar_start) AS earliest, peak, bar_start, close)) AS w
+  SELECT symbol, max(struct(1 - CAST(close AS DOUBLE) / CAST(peak.close AS DOUBLE) AS fall,
+                            -unix_micros(bar_start) AS earliest, peak, bar_start, close)) AS w
   FROM falls GROUP BY symbol)
 SELECT symbol, timestamp_micros(-w.peak.earliest) AS peak_start, w.peak.close AS peak_close,
        w.bar_start AS trough_start, w.close AS trough_close, w.fall AS drawdown

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from candela.plans import candles, catalog, history_merge, quotes, reports, trades
+from candela.plans import candles, catalog, history_merge, price_files, quotes, reports, trades
 from candela.plans import oracle_sql as O
 from tests.compare import assert_same
 
@@ -65,6 +65,10 @@ JOBS = {
     "failed_history_requests": catalog.failed_history_requests,
     "download_selected_history": catalog.download_selected_history,
     "acquire_market_data": catalog.acquire_market_data,
+    "plan_history_requests": catalog.plan_history_requests,
+    "new_listing_performance": catalog.new_listing_performance,
+    "audit_price_files": price_files.audit_price_files,
+    "sql_over_bars": quotes.query_quote_bars,
     "upsert_candle_history": history_merge.upsert_candle_history,
     "dedupe_trade_ticks": trades.dedupe_trade_ticks,
     "daily_bars_from_trades": trades.daily_bars_from_trades,

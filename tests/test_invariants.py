@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from candela.operators import bars as B
 from candela.operators import series as S
 from candela.plans import candles, quotes, reports
+from candela.plans.oracle_sql import by_query
 from candela.sources.tables import read_table
 from tests.compare import bag
 
@@ -74,8 +75,8 @@ def test_command_line_knows_every_job():
     from candela.jobs import all_jobs
 
     jobs = all_jobs()
-    assert len(jobs) == 69
-    assert {"peak_high", "quote_report", "stream_bars_from_trades", "upsert_candle_history"} <= set(jobs)
+    assert {"query_quote_bars", "quote_report", "candle_report", "bars_at_period"} <= set(jobs)
+    assert set(by_query()) - {"sql_over_bars"} <= set(jobs)
 
 
 def test_command_line_runs_a_job_into_a_folder(spark, data_root, scratch, capsys):
