@@ -111,6 +111,12 @@ def candle_bars(rows: DataFrame, prefix: str = CANDLE_PREFIX, keep_source_file:
     return _first_by_line(typed, ["symbol", "bar_start"], values).select(*out)
 
 
+def bars_of_each_file(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Candle file lines to one typed bar per (source_file, bar_start), from its lowest line; files aren't merged."""
+    typed = typed_candle_lines(rows).where(F.col("bar_start").isNotNull())
+    return _first_by_line(typed, ["source_file", "bar_start"], columns)
+
+
 def candle_line_rejects(rows: DataFrame) -> DataFrame:
     """Candle lines that cannot become a clean bar, with the first reason that applies.
 

@@ -123,23 +123,31 @@ def failed_history_requests(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/quarantine")
 
 
-def selected_history(spark: SparkSession, data_dir: str, start: str = HISTORY_START,
-                     period: str = HISTORY_PERIOD, pairs: DataFrame | None = None) -> DataFrame:
-    """Bars of each selected pair from its latest valid download, bounded by start and the request limit.
+def latest_downloads(spark: SparkSession, data_dir: str, period: str = HISTORY_PERIOD,
+                     pairs: DataFrame | None = None) -> DataFrame:
+    """symbol_id and response_id of each selected pair's latest valid download, found without moving any response body."""
+    pairs = (select_new_pairs(spark, data_dir) if pairs is None else pairs).select("symbol_id")
+    latest = H.latest_valid_response(read_table(spark, data_dir, "history_responses"), period)
+    chosen = join_per_series(latest, pairs, "symbol_id", "left_semi", spread_by=("response_id",))
+    return materialize(spark, chosen.select("symbol_id", "response_id"), "latest_downloads")
+
+
+def bars_of_downloads(spark: SparkSession, data_dir: str, latest: DataFrame, start: str = HISTORY_START) -> DataFrame:
+    """Bars of the downloads that latest_downloads found, bounded by start and each request's limit.
 
-    The latest downloads are found without moving any response body. Their ids are stored, so
-    that Spark knows how small that table is when it joins it to the bodies of the period.
+    `latest` is stored, so Spark knows how small it is when it joins it to the bodies.
     """
-    pairs = (select_new_pairs(spark, data_dir) if pairs is None else pairs).select("symbol_id")
-    responses = read_table(spark, data_dir, "history_responses").where(F.col("period_id") == period)
-    latest = join_per_series(H.latest_valid_response(responses, period), pairs, "symbol_id", "left_semi",
-                             spread_by=("response_id",))
-    latest = materialize(spark, latest.select("symbol_id", "response_id"), "latest_downloads")
-    chosen = responses.join(latest, ["symbol_id", "response_id"])
+    chosen = read_table(spark, data_dir, "history_responses").join(latest, ["symbol_id", "response_id"])
     bars = H.flatten_responses(chosen, keep=("symbol_id", "limit_n"))
     return H.bounded_history(bars, start).select(*DOWNLOAD_COLUMNS)
 
 
+def selected_history(spark: SparkSession, data_dir: str, start: str = HISTORY_START,
+                     period: str = HISTORY_PERIOD, pairs: DataFrame | None = None) -> DataFrame:
+    """Bars of each selected pair from its latest valid download, bounded by start and the request limit."""
+    return bars_of_downloads(spark, data_dir, latest_downloads(spark, data_dir, period, pairs), start)
+
+
 def download_selected_history(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               start: str = HISTORY_START, period: str = HISTORY_PERIOD) -> DataFrame:
     """Write one candle CSV per selected pair from saved downloads; record failed downloads.
@@ -153,8 +161,9 @@ def download_selected_history(spark: SparkSession, data_dir: str, out_dir: str |
     written = spark.read.parquet(f"{out}/bars")
     write_candle_files(written, f"{out}/candles")
     pairs = select_new_pairs(spark, data_dir).select("symbol_id")
-    failed = H.failed_requests(join_per_series(read_table(spark, data_dir, "history_responses"), pairs,
-                                               "symbol_id", "left_semi", spread_by=("response_id",)))
+    # Failures are found first: only their narrow rows meet the pairs, not the response bodies.
+    failed = join_per_series(H.failed_requests(read_table(spark, data_dir, "history_responses")), pairs,
+                             "symbol_id", "left_semi", spread_by=("response_id",))
     write_table(failed, f"{out}/failed")
     return written
 

@@ -562,6 +562,19 @@ SELECT feed, source_file, count(*) AS lines, count(*) FILTER (fate = 'undated')
        min(bar_start) FILTER (fate = 'bar') AS first_bar, max(bar_start) FILTER (fate = 'bar') AS last_bar
 FROM fates GROUP BY ALL"""
 
+COMPARE_REFRESHED_CANDLE_FILES_SQL = _with(SELECTED_HISTORY) + f""",
+files AS (
+  SELECT symbol_id || '.csv' AS source_file, true AS refreshed, bar_start, high, low, close FROM selected
+  UNION ALL
+  SELECT source_file, false, {_UTC_TS.format(c="time_period_start")} AS bar_start, TRY_CAST(price_high AS DECIMAL(18,8)),
+         TRY_CAST(price_low AS DECIMAL(18,8)), TRY_CAST(price_close AS DECIMAL(18,8))
+  FROM candle_rows WHERE source_file NOT IN (SELECT symbol_id || '.csv' FROM latest) AND bar_start IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source_file, bar_start ORDER BY line_no) = 1)
+SELECT source_file, refreshed, count(*) AS bars, min(bar_start) AS first_bar, max(bar_start) AS last_bar,
+       max(high) AS max_high, min(low) AS min_low, min(close) AS min_close, {_MEAN.format(c="high")} AS avg_high,
+       {_MEAN.format(c="low")} AS avg_low, {_MEAN.format(c="close")} AS avg_close
+FROM files GROUP BY ALL"""
+
 SQL_OVER_BARS_SQL = _with(QUOTE_BARS) + """,
 peaks AS (
   SELECT symbol, bar_start, close, max(close) OVER (PARTITION BY symbol ORDER BY bar_start) AS peak_close

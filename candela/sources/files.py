@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candela.operators.bars import CANDLE_FILE_COLUMNS
 from candela.operators.history import BAR_OBJECTS
-from candela.operators.series import join_per_series
+from candela.session import materialize
 
 # Quote file headers (Spanish) and the raw column names they map to.
 QUOTE_HEADERS = {
@@ -26,8 +26,9 @@ QUOTE_HEADERS = {
     "Vol.": "vol",
 }
 
-# Commas outside quotes.
-_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Fields of a line beyond this number are ignored, as is everything beyond them.
+MAX_FIELDS = 20_000
+_CSV = {"escape": '"', "maxColumns": str(MAX_FIELDS + 1)}
 
 
 def file_name():
@@ -35,84 +36,77 @@ def file_name():
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(source_file, header, line_no, line) for every non-blank data line of every file in `folder`.
+def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of a folder's files with their source_file and place: file path, split and row id.
 
-    Files are read as splittable text, so one large file spreads over many
-    tasks. A line's index in its file is the number of lines in earlier
-    splits of the file (a running sum over a small per-split count table)
-    plus its position within its split (row ids increase in line order within
-    a split). Like zipWithIndex, this relies on the scan being deterministic,
-    so the folder must not change while it is read.
-
-    Two layouts are read: flat <symbol_id>.csv files, and folders
-    symbol_id=<id>/ of part files as written by write_candle_files, where the
-    source is <id>.csv and its lines run on across the parts in name order.
-    Each file's first line is its header; data lines are numbered from 1.
+    Files lie in the folder itself, or in a folder per source that names it: source_file=<name>/, or
+    symbol_id=<id>/ for <id>.csv. Such names stay text, so 007 isn't taken for a number.
     """
     raw = spark.read.text(folder)
-    source = F.concat(F.col("symbol_id").cast("string"), F.lit(".csv")) \
-        if "symbol_id" in raw.columns else file_name()
-    raw = raw.select(source.alias("source_file"), F.col("_metadata.file_path").alias("_path"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_rid"), "value")
-    splits = raw.groupBy("source_file", "_path", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    earlier_splits = Window.partitionBy("_path").orderBy("_block") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("source_file", "_path", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(earlier_splits), F.lit(0)).alias("_offset"))
-    indexed = raw.join(offsets, ["source_file", "_path", "_block"]).select(
-        "source_file", "_path", (F.col("_offset") + F.col("_rid") - F.col("_first")).alias("_index"),
-        F.col("value").alias("line"))
-    # Per file: its header, and the data lines of the same source's earlier files.
-    per_file = indexed.groupBy("source_file", "_path").agg(
-        F.max("_index").alias("_lines"),
-        F.max(F.when(F.col("_index") == 0, F.col("line"))).alias("_header"))
-    earlier_files = Window.partitionBy("source_file").orderBy("_path") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    files_info = per_file.select(
-        "source_file", "_path", F.regexp_replace("_header", "^\ufeff", "").alias("header"),
-        F.coalesce(F.sum("_lines").over(earlier_files), F.lit(0)).alias("_file_offset"))
-    body = indexed.where((F.col("_index") > 0) & (F.col("line") != ""))
-    return (join_per_series(body, files_info, ["source_file", "_path"], spread_by=("_index",))
-            .select("source_file", "header", (F.col("_file_offset") + F.col("_index")).alias("line_no"),
-                    "line"))
-
-
-def _fields_by_header(lines: DataFrame) -> DataFrame:
-    """Split header and line at their commas, whatever their number."""
-    return lines.select("source_file", "line_no", _csv_fields("header").alias("_names"),
-                        _csv_fields("line").alias("_values"))
-
-
-def _csv_fields(line: str) -> Column:
-    """Fields of a CSV line without their quotes; empty ones are null."""
-    def field(text: Column) -> Column:
-        quoted = text.rlike('^".*"$')
-        inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.nullif(F.when(quoted, inner).otherwise(text), F.lit(""))
-
-    return F.transform(F.split(line, _COMMA, -1), field)
-
-
-def _field(name: str) -> Column:
-    """The field below a header name: the first one if the name repeats, null if it is missing."""
-    return F.get("_values", (F.array_position("_names", name) - 1).cast("int"))
+    named = next((c for c in ("source_file", "symbol_id") if c in raw.columns), None)
+    if named:
+        raw = spark.read.schema(f"value string, {named} string").text(folder)
+    source = (file_name() if named is None else
+              F.col("source_file") if named == "source_file" else F.concat("symbol_id", F.lit(".csv")))
+    return raw.select(source.alias("source_file"), F.col("_metadata.file_path").alias("_path"),
+                      F.col("_metadata.file_block_start").alias("_block"),
+                      F.monotonically_increasing_id().alias("_rid"), F.col("value").alias("_line"))
+
+
+def _csv_fields(line: Column, width: int) -> Column:
+    """The first `width` fields of a CSV line as an array; empty ones are null."""
+    names = [f"_{i}" for i in range(width)]
+    parsed = F.from_csv(F.substring_index(line, ",", MAX_FIELDS), F.lit(", ".join(f"{n} string" for n in names)), _CSV)
+    return F.array(*[F.nullif(parsed[n], F.lit("")) for n in names])
+
+
+def scan_csv_lines(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
+    """source_file, line_no and the text of the wanted columns for every data line of a folder of CSV files.
+
+    `columns` maps header names to column names; each file's own header tells where they stand. A name that
+    repeats means its first column, one that is missing gives null. Data lines are numbered from 1 (blank
+    ones count but give no row); the parts of a source follow each other in name order.
+
+    The folder is read twice, as splittable text, so one large file spreads over many tasks. The first pass
+    leaves one small row per split: its number of lines and, for a file's first split, the header. Those rows
+    are stored, so their size is known when they meet the lines. Like any numbering of rows
+    this relies on a repeatable scan: the folder must not change meanwhile. A line break inside quotes ends a line.
+    """
+    lines = _text_lines(spark, folder)
+    place = ["source_file", "_path", "_block"]
+    splits = materialize(spark, lines.groupBy(*place).agg(
+        F.count("*").alias("_n"), F.min("_rid").alias("_first"), F.min_by("_line", "_rid").alias("_header")), "csv_splits")
+    headers = splits.where("_block = 0")
+    commas = headers.agg(F.max(F.length("_header") - F.length(F.replace("_header", F.lit(","), F.lit(""))))).first()[0]
+    width = min((commas or 0) + 1, MAX_FIELDS)
+
+    source = Window.partitionBy("source_file")
+    names = _csv_fields(F.regexp_replace("_header", "^\ufeff", ""), width)
+    columns_at = headers.select("source_file", "_path", names.alias("_names")).select(
+        "source_file", "_path",
+        (F.row_number().over(source.orderBy("_path"))).alias("_file"),
+        F.array(*[F.array_position("_names", name).cast("int") for name in columns]).alias("_at"))
+    earlier = source.orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    # A line's number: all lines of the source before it, without the headers.
+    offset = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")
+    starts = splits.withColumn("_offset", offset).join(columns_at, ["source_file", "_path"]).select(
+        *place, "_at", (F.col("_offset") - F.col("_file") + 1).alias("_offset"),
+        F.when(F.col("_block") == 0, F.col("_first")).alias("_header_rid"))
+    data = lines.join(starts, place).where((F.col("_line") != "") & ~F.col("_rid").eqNullSafe(F.col("_header_rid")))
+    return data.select("source_file", (F.col("_offset") + F.col("_rid")).alias("line_no"), "_at",
+                       _csv_fields(F.col("_line"), width).alias("_values")).select(
+        "source_file", "line_no", *[F.when(F.col("_at")[i] > 0, F.get("_values", F.col("_at")[i] - 1)).alias(c)
+                                    for i, c in enumerate(columns.values())])
 
 
 def scan_candle_csv(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of candle CSV files as candle line rows (source_file, line_no, ten text fields)."""
-    fields = _fields_by_header(_numbered_lines(spark, folder))
-    return fields.select("source_file", "line_no",
-                         *[_field(c).alias(c) for c in CANDLE_FILE_COLUMNS])
+    return scan_csv_lines(spark, folder, {c: c for c in CANDLE_FILE_COLUMNS})
 
 
 def scan_quote_csv(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of Spanish-locale quote CSV files as quote line rows, bound by header name."""
-    fields = _fields_by_header(_numbered_lines(spark, folder))
-    return fields.select("source_file", "line_no",
-                         *[_field(h).alias(n) for h, n in QUOTE_HEADERS.items()])
+    return scan_csv_lines(spark, folder, QUOTE_HEADERS)
 
 
 def scan_catalog_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.operators.bars import CANDLE_FILE_COLUMNS
@@ -28,6 +28,13 @@ def write_catalog_export(export: DataFrame, path: str) -> None:
         .option("header", True).csv(path)
 
 
+def candle_texts() -> list[Column]:
+    """The ten columns of a candle file, as text, from typed bars."""
+    times = zip(("bar_start", "bar_end", "first_trade_at", "last_trade_at"), CANDLE_FILE_COLUMNS[:4])
+    numbers = zip(("open", "high", "low", "close", "volume", "trades"), CANDLE_FILE_COLUMNS[4:])
+    return [*[F.date_format(c, _ISO_TS).alias(n) for c, n in times], *[F.col(c).cast("string").alias(n) for c, n in numbers]]
+
+
 def write_candle_files(bars: DataFrame, folder: str) -> None:
     """One headered candle CSV per symbol_id, oldest bar first, in candle file column order.
 
@@ -35,19 +42,26 @@ def write_candle_files(bars: DataFrame, folder: str) -> None:
     only the symbols present in `bars` are replaced; other symbols' files stay.
     A symbol's rows are bounded by the download limit, so one task per symbol is fine.
     """
-    as_text = bars.select(
-        "symbol_id",
-        *[F.date_format(c, _ISO_TS).alias(n) for c, n in
-          zip(("bar_start", "bar_end", "first_trade_at", "last_trade_at"), CANDLE_FILE_COLUMNS[:4])],
-        *[F.col(c).cast("string").alias(n) for c, n in
-          zip(("open", "high", "low", "close", "volume", "trades"), CANDLE_FILE_COLUMNS[4:])],
-        F.col("bar_start").alias("_order"),
-    )
+    as_text = bars.select("symbol_id", *candle_texts(), F.col("bar_start").alias("_order"))
     (as_text.repartition("symbol_id").sortWithinPartitions("symbol_id", "_order").drop("_order")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol_id").option("header", True).csv(folder))
 
 
+def write_line_files(rows: DataFrame, folder: str, columns: dict[str, str]) -> None:
+    """One headered CSV per source_file, lines in line_no order; files of other sources in the folder stay.
+
+    `columns` maps header names to the text columns of `rows`. Files land in <folder>/source_file=<name>/.
+    A long file is written in several parts, which follow each other in name order. Line breaks
+    inside a field become spaces, since a line is a row.
+    """
+    texts = [F.translate(c, "\r\n", "  ").alias(header) for header, c in columns.items()]
+    parts = rows.repartitionByRange("source_file", "line_no").sortWithinPartitions("source_file", "line_no")
+    (parts.select("source_file", *texts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+     .partitionBy("source_file").csv(folder))
+
+
 def write_staged_quotes(staged: DataFrame, folder: str, mode: str) -> None:
     """One staged CSV folder per instrument (symbol=<name>/), lines in file order.
 

@@ -24,6 +24,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop(spark, path)
+    return fs.exists(hpath)
+
+
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file that tells later runs that a step is complete."""
+    fs, hpath = _hadoop(spark, path)
+    fs.createNewFile(hpath)
+
+
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """(folder, file glob) from which to stream a table.
 

@@ -68,6 +68,7 @@ JOBS = {
     "plan_history_requests": catalog.plan_history_requests,
     "new_listing_performance": catalog.new_listing_performance,
     "audit_price_files": price_files.audit_price_files,
+    "compare_refreshed_candle_files": price_files.compare_refreshed_candle_files,
     "sql_over_bars": quotes.query_quote_bars,
     "upsert_candle_history": history_merge.upsert_candle_history,
     "dedupe_trade_ticks": trades.dedupe_trade_ticks,

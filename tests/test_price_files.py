@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from candela.operators import audit as A
 from candela.operators import history as H
 from candela.operators import series as S
-from candela.plans import quotes
+from candela.plans import price_files, quotes
+from candela.plans.oracle_sql import by_query
+
+from tests.compare import assert_same, bag
 
 CANDLES = ("source_file string, line_no bigint, time_period_start string, time_period_end string, time_open string, "
            "time_close string, price_open string, price_high string, price_low string, price_close string, "
@@ -88,3 +92,25 @@ def test_worst_fall_spans_months(spark, scratch):
     plan = quotes.query_quote_bars(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
     bars_windows = [x for x in plan.splitlines() if "max(top" in x and "windowspec" in x and "peak_of_month" in x]
     assert bars_windows and all("month" in x.split("windowspecdefinition(")[1].split(" ASC")[0] for x in bars_windows)
+
+
+def test_refreshing_replaces_single_files(spark, data_root, scratch):
+    data = f"{data_root}/odd"
+    first = bag(price_files.compare_refreshed_candle_files(spark, data, scratch).collect())
+    stamps = {n: sorted(os.listdir(f"{scratch}/candles/{n}")) for n in os.listdir(f"{scratch}/candles") if "=" in n}
+    again = price_files.compare_refreshed_candle_files(spark, data, scratch)
+    assert bag(again.collect()) == first
+    assert_same(again, data, by_query()["compare_refreshed_candle_files"])
+    rewritten = {n for n, names in stamps.items() if sorted(os.listdir(f"{scratch}/candles/{n}")) != names}
+    refreshed = {f"source_file={r.source_file}" for r in again.where("refreshed").collect()}
+    assert refreshed <= rewritten and len(rewritten) < len(stamps)
+
+
+def test_a_download_without_bars_leaves_a_file_without_bars(spark, scratch):
+    # Invented files of X and Y; X is refreshed by a download without bars.
+    line = ("2021-01-02T00:00:00Z", None, None, None, "1", "1", "1", "1", None, None)
+    rows = spark.createDataFrame([("X.csv", 1, *line), ("X (1).csv", 1, *line), ("Y.csv", 1, *line)], CANDLES)
+    price_files.write_line_files(rows, f"{scratch}/f", {c: c for c in rows.columns[2:]})
+    typed = price_files.B.typed_candle_lines(rows)
+    price_files.refresh_candle_files(typed.where("false"), spark.createDataFrame([("X",)], "symbol_id string"), f"{scratch}/f")
+    assert {r.source_file for r in price_files.compare_candle_files(spark, f"{scratch}/f").collect()} == {"X (1).csv", "Y.csv"}

@@ -276,3 +276,24 @@ def test_partitioned_layout_numbers_lines_across_parts(spark, scratch):
     got = sorted((r.source_file, r.line_no, r.price_close) for r in files.scan_candle_csv(spark, folder).collect())
     assert got == [("BINANCE_SPOT_P_USDT.csv", 1, "1"), ("BINANCE_SPOT_P_USDT.csv", 2, "2"),
                    ("BINANCE_SPOT_P_USDT.csv", 3, "3"), ("BINANCE_SPOT_Q_USDT.csv", 1, "9")]
+
+
+def test_folder_names_stay_text(spark, scratch):
+    # Invented symbols whose names look like numbers, quoted fields, a repeated header and a line of many fields.
+    for name in ("007", "1E3"):
+        _write(f"{scratch}/n/symbol_id={name}/part-0.csv", HEADER + "\n" + _candle_line("01", "1") + "\n")
+    assert {r.source_file for r in files.scan_candle_csv(spark, f"{scratch}/n").collect()} == {"007.csv", "1E3.csv"}
+    _write(f"{scratch}/q/a,b.csv", 'b,a,a\n"x ""1"", y",2,3\n\n,"",5\n' + "," * 30_000 + "\n")
+    rows = files.scan_csv_lines(spark, f"{scratch}/q", {"a": "first", "b": "second", "c": "none"}).collect()
+    assert sorted(map(tuple, rows)) == [("a,b.csv", 1, "2", 'x "1", y', None), ("a,b.csv", 3, None, None, None),
+                                        ("a,b.csv", 4, None, None, None)]
+
+
+def test_line_files_round_trip_and_leave_others_alone(spark, scratch):
+    rows = [("007", 2, "b,\"c", "1"), ("007", 1, " a ", ""), ("x é.csv", 1, "one\ntwo", "2"), ("x é.csv", 2, None, None)]
+    table = spark.createDataFrame(rows, "source_file string, line_no long, text string, more string")
+    headers = {"El texto.": "text", "Más": "more"}
+    sinks.write_line_files(table, f"{scratch}/f", headers)
+    sinks.write_line_files(table.where("line_no = 1 and source_file = '007'"), f"{scratch}/f", headers)
+    back = files.scan_csv_lines(spark, f"{scratch}/f", headers).collect()
+    assert sorted(map(tuple, back), key=str) == [("007", 1, " a ", None), ("x é.csv", 1, "one two", "2"), ("x é.csv", 2, None, None)]
