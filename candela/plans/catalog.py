@@ -11,7 +11,9 @@ from candela.operators import history as H
 from candela.operators.bars import CANDLE_PREFIX, FILE_SUFFIX, candle_bars
 from candela.operators.series import join_per_series, performance_by_age
 from candela.session import materialize, new_run_dir, use_utc
-from candela.sources.sinks import write_candle_files, write_catalog_export, write_table
+from candela.sources.files import scan_catalog_json, scan_history_json
+from candela.sources.sinks import (save_catalog_responses, save_history_responses, write_candle_files,
+                                   write_catalog_export, write_table)
 from candela.sources.tables import read_table
 
 # Jobs of this module that take (spark, data_dir), for the command line.
@@ -28,6 +30,7 @@ JOBS = (
     "acquire_market_data",
     "plan_history_requests",
     "new_listing_performance",
+    "rebuild_from_saved_responses",
 )
 
 
@@ -55,7 +58,7 @@ def select_new_pairs(spark: SparkSession, data_dir: str, venues=C.DEFAULT_EXCHAN
                      year: str = C.DEFAULT_YEAR, quotes=C.STABLE_QUOTES) -> DataFrame:
     """Per base asset, the first pair listed in `year` and quoted in a stable coin."""
     catalog, exchanges = _catalog(spark, data_dir)
-    return C.select_new_pairs(catalog, exchanges, venues, year, quotes)
+    return C.select_new_pairs(catalog, exchanges, venues, year, quotes).drop("exchange")
 
 
 def pairs_by_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,29 +126,29 @@ def failed_history_requests(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/quarantine")
 
 
-def latest_downloads(spark: SparkSession, data_dir: str, period: str = HISTORY_PERIOD,
-                     pairs: DataFrame | None = None) -> DataFrame:
-    """symbol_id and response_id of each selected pair's latest valid download, found without moving any response body."""
-    pairs = (select_new_pairs(spark, data_dir) if pairs is None else pairs).select("symbol_id")
-    latest = H.latest_valid_response(read_table(spark, data_dir, "history_responses"), period)
-    chosen = join_per_series(latest, pairs, "symbol_id", "left_semi", spread_by=("response_id",))
+def latest_downloads(spark: SparkSession, responses: DataFrame, pairs: DataFrame,
+                     period: str = HISTORY_PERIOD) -> DataFrame:
+    """symbol_id and response_id of each pair's latest valid download, found without moving any response body."""
+    chosen = join_per_series(H.latest_valid_response(responses, period), pairs.select("symbol_id"), "symbol_id",
+                             "left_semi", spread_by=("response_id",))
     return materialize(spark, chosen.select("symbol_id", "response_id"), "latest_downloads")
 
 
-def bars_of_downloads(spark: SparkSession, data_dir: str, latest: DataFrame, start: str = HISTORY_START) -> DataFrame:
+def bars_of_downloads(responses: DataFrame, latest: DataFrame, start: str = HISTORY_START) -> DataFrame:
     """Bars of the downloads that latest_downloads found, bounded by start and each request's limit.
 
     `latest` is stored, so Spark knows how small it is when it joins it to the bodies.
     """
-    chosen = read_table(spark, data_dir, "history_responses").join(latest, ["symbol_id", "response_id"])
-    bars = H.flatten_responses(chosen, keep=("symbol_id", "limit_n"))
+    bars = H.flatten_responses(responses.join(latest, ["symbol_id", "response_id"]), keep=("symbol_id", "limit_n"))
     return H.bounded_history(bars, start).select(*DOWNLOAD_COLUMNS)
 
 
 def selected_history(spark: SparkSession, data_dir: str, start: str = HISTORY_START,
                      period: str = HISTORY_PERIOD, pairs: DataFrame | None = None) -> DataFrame:
     """Bars of each selected pair from its latest valid download, bounded by start and the request limit."""
-    return bars_of_downloads(spark, data_dir, latest_downloads(spark, data_dir, period, pairs), start)
+    responses = read_table(spark, data_dir, "history_responses")
+    pairs = select_new_pairs(spark, data_dir) if pairs is None else pairs
+    return bars_of_downloads(responses, latest_downloads(spark, responses, pairs, period), start)
 
 
 def download_selected_history(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -187,3 +190,26 @@ def new_listing_performance(spark: SparkSession, data_dir: str, start: str = HIS
     """Closes of the selected new pairs relative to their first day, averaged by days since then."""
     bars = candles_for_pairs(spark, data_dir).where(F.col("bar_start") >= F.lit(start).cast("timestamp"))
     return performance_by_age(bars)
+
+
+def rebuild_from_saved_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the services' raw answers as JSON files and rebuild all venues' new pairs, with their history, from them.
+
+    Catalog answers go to <out>/catalog, one file per venue, and history answers to <out>/history, one file each.
+    Everything after that reads only those files. A record that lacks a field, or a broken answer, costs only itself.
+    """
+    catalog, exchanges = _catalog(spark, data_dir)
+    out = out_dir or new_run_dir(spark, "rebuild_from_saved_responses")
+    save_catalog_responses(catalog, f"{out}/catalog")
+    save_history_responses(read_table(spark, data_dir, "history_responses"), f"{out}/history")
+
+    saved = scan_catalog_json(spark, f"{out}/catalog")
+    pairs = materialize(spark, C.select_new_pairs(saved, exchanges, venues=None), "new_pairs")
+    responses = scan_history_json(spark, f"{out}/history")
+    bars = bars_of_downloads(responses, latest_downloads(spark, responses, pairs))
+    history = bars.groupBy("symbol_id").agg(
+        F.count("*").alias("bars"), F.min("bar_start").alias("first_bar"), F.max("bar_start").alias("last_bar"),
+        F.max("high").alias("max_high"), F.min("low").alias("min_low"), exact_mean("close").alias("avg_close"))
+    found = pairs.join(history, "symbol_id", "left")
+    return found.select("base", "exchange", "symbol_id", F.coalesce("bars", F.lit(0)).alias("bars"),
+                        "first_bar", "last_bar", "max_high", "min_low", "avg_close")

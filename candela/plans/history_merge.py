@@ -15,11 +15,13 @@ Those bars, one row per key, are published in <store>/bars_published/upto=<n>.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import history as H
-from candela.session import materialize, new_run_dir, use_utc
+from candela.session import materialize, shared_root, use_utc
 from candela.sources.batches import compact_if_needed, next_batch_id, publish, read_batches, read_or_none
 from candela.sources.tables import read_table
 
@@ -73,11 +75,14 @@ def upsert_candle_history(spark: SparkSession, data_dir: str, store: str | None
                           compact_after: int | None = None) -> DataFrame:
     """Apply every valid history download to the bars table at `store` and return the table.
 
+    Without `store`, each data folder has one of its own below the shared folder, so a
+    later run applies only responses that came since.
     With `compact_after`, the bars batches are folded into a new generation
     once more than that many are uncompacted.
     """
     use_utc(spark)
-    store = store or new_run_dir(spark, "upsert_candle_history")
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    store = store or f"{shared_root(spark)}/candela/candle_history/{name}"
     apply_responses(spark, read_table(spark, data_dir, "history_responses"), store)
     compact_if_needed(spark, f"{store}/bars", latest_per_key, compact_after)
     return publish(spark, f"{store}/bars", merged_bars)

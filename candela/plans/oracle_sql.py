@@ -521,6 +521,15 @@ LEFT JOIN (SELECT symbol_id, count(*) FILTER ({_VALID}) AS valid,
                   arg_max(status_code, (fetched_at, response_id)) AS last_status
            FROM history_responses WHERE period_id = '1DAY' GROUP BY 1) r USING (symbol_id)"""
 
+# New pairs of every listed venue instead of one.
+_ANY_VENUE = ("c.exchange IN ('BINANCE')", "e.exchange_id IS NOT NULL")
+
+REBUILD_FROM_SAVED_RESPONSES_SQL = _with(SELECTED_HISTORY).replace(*_ANY_VENUE) + f"""
+SELECT p.base, split_part(p.symbol_id, '_', 1) AS exchange, p.symbol_id, count(s.symbol_id) AS bars,
+       min(s.bar_start) AS first_bar, max(s.bar_start) AS last_bar, max(s.high) AS max_high, min(s.low) AS min_low,
+       {_MEAN.format(c="s.close")} AS avg_close
+FROM new_pairs p LEFT JOIN selected s ON s.symbol_id = p.symbol_id GROUP BY p.base, p.symbol_id"""
+
 NEW_LISTING_PERFORMANCE_SQL = _with(CANDLE_BARS, NEW_PAIRS) + """,
 days AS (
   SELECT symbol, CAST(bar_start AS DATE) AS day, arg_max(close, bar_start) AS close FROM candle_bars

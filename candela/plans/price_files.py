@@ -9,7 +9,7 @@ from candela.functions.parse import exact_mean
 from candela.operators import audit as A
 from candela.operators import bars as B
 from candela.operators.series import series_ordinal
-from candela.plans.catalog import HISTORY_PERIOD, HISTORY_START, bars_of_downloads, latest_downloads
+from candela.plans.catalog import HISTORY_PERIOD, HISTORY_START, bars_of_downloads, latest_downloads, select_new_pairs
 from candela.session import new_run_dir, use_utc
 from candela.sources.files import scan_candle_csv, scan_quote_csv
 from candela.sources.sinks import candle_texts, write_line_files
@@ -63,8 +63,9 @@ def compare_refreshed_candle_files(spark: SparkSession, data_dir: str, out_dir:
     if not path_exists(spark, f"{folder}/_begun"):
         write_line_files(read_table(spark, data_dir, "candle_rows"), folder, _SAME_NAMES)
         leave_mark(spark, f"{folder}/_begun")
-    latest = latest_downloads(spark, data_dir, period)
-    refresh_candle_files(bars_of_downloads(spark, data_dir, latest, start), latest, folder)
+    responses = read_table(spark, data_dir, "history_responses")
+    latest = latest_downloads(spark, responses, select_new_pairs(spark, data_dir), period)
+    refresh_candle_files(bars_of_downloads(responses, latest, start), latest, folder)
     written = latest.select(F.concat("symbol_id", F.lit(B.FILE_SUFFIX)).alias("source_file"), F.lit(True).alias("refreshed"))
     compared = compare_candle_files(spark, folder).join(written, "source_file", "left")
     return compared.select("source_file", F.coalesce("refreshed", F.lit(False)).alias("refreshed"),

@@ -109,6 +109,13 @@ def scan_quote_csv(spark: SparkSession, folder: str) -> DataFrame:
     return scan_csv_lines(spark, folder, QUOTE_HEADERS)
 
 
+def _payloads(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Whole files as (name, value), from <name>.json files or from a folder <name column>=<name>/ for each."""
+    if name in spark.read.text(folder, wholetext=True).columns:
+        return spark.read.schema(f"value string, {name} string").text(folder, wholetext=True)
+    return spark.read.text(folder, wholetext=True).select("value", F.regexp_replace(file_name(), r"\.json$", "").alias(name))
+
+
 def scan_catalog_json(spark: SparkSession, folder: str) -> DataFrame:
     """Saved catalog responses, one <exchange>.json array per venue, as catalog records.
 
@@ -118,9 +125,8 @@ def scan_catalog_json(spark: SparkSession, folder: str) -> DataFrame:
     record = ("array<struct<symbol_id:string, exchange_id:string, symbol_type:string, "
               "asset_id_base:string, asset_id_quote:string, data_start:string, data_end:string, "
               "volume_1day_usd:double>>")
-    files = spark.read.text(folder, wholetext=True).select(
-        F.regexp_replace(file_name(), r"\.json$", "").alias("exchange"),
-        F.when(F.json_array_length("value").isNotNull(), F.from_json("value", record)).alias("_a"))
+    files = _payloads(spark, folder, "exchange").select(
+        "exchange", F.when(F.json_array_length("value").isNotNull(), F.from_json("value", record)).alias("_a"))
     return files.select("exchange", F.posexplode("_a").alias("pos", "_r")).select(
         "exchange", F.col("pos").cast("bigint").alias("pos"), "_r.*")
 
@@ -131,8 +137,8 @@ def scan_candle_json(spark: SparkSession, folder: str) -> DataFrame:
     Numbers are read as decimals (every digit kept) and written back as text,
     so the rows look like candle file lines.
     """
-    files = spark.read.text(folder, wholetext=True).select(
-        F.regexp_replace(file_name(), r"\.json$", ".csv").alias("source_file"),
+    files = _payloads(spark, folder, "symbol_id").select(
+        F.concat("symbol_id", F.lit(".csv")).alias("source_file"),
         F.when(F.json_array_length("value").isNotNull(),
                F.from_json("value", BAR_OBJECTS)).alias("_a"))
     return files.select("source_file", F.posexplode("_a").alias("_p", "_r")).select(
@@ -140,6 +146,15 @@ def scan_candle_json(spark: SparkSession, folder: str) -> DataFrame:
         *[F.col(f"_r.{c}").cast("string").alias(c) for c in CANDLE_FILE_COLUMNS])
 
 
+def scan_history_json(spark: SparkSession, folder: str) -> DataFrame:
+    """History responses saved by save_history_responses: each body from its file, the other fields from beside it."""
+    bodies = _payloads(spark, f"{folder}/bodies", "response_id").select(
+        F.col("response_id").cast("bigint"),
+        F.expr("left(value, length(value) - 1)").alias("body"))  # the writer ends a file with a line break
+    requests = spark.read.parquet(f"{folder}/requests")
+    return requests.join(bodies, "response_id")
+
+
 STAGED_QUOTE_SCHEMA = ("idx bigint, fecha string, ultimo string, apertura string, maximo string, "
                        "minimo string, var string, year int, month int, day int")
 

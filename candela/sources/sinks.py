@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.operators.bars import CANDLE_FILE_COLUMNS
@@ -62,6 +62,27 @@ def write_line_files(rows: DataFrame, folder: str, columns: dict[str, str]) -> N
      .partitionBy("source_file").csv(folder))
 
 
+def save_catalog_responses(catalog: DataFrame, folder: str) -> None:
+    """One JSON array of catalog records per exchange, in pos order, below <folder>/exchange=<id>/.
+
+    Fields that are null are left out of their record. One task writes a venue's file, since it is one array.
+    """
+    order = Window.partitionBy("exchange").orderBy("pos")
+    record = F.to_json(F.struct(*[c for c in catalog.columns if c not in ("exchange", "pos")]))
+    lines = catalog.select("exchange", "pos", F.concat(
+        F.when(F.row_number().over(order) == 1, "[").otherwise(","), record,
+        F.when(F.lead("pos").over(order).isNull(), "]").otherwise("")).alias("value"))
+    (lines.sortWithinPartitions("exchange", "pos").select("exchange", "value").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("exchange").text(folder))
+
+
+def save_history_responses(responses: DataFrame, folder: str) -> None:
+    """One file per history response holding its body as it came, and a table of the other fields beside them."""
+    writer = responses.select("response_id", "body").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("response_id").text(f"{folder}/bodies")
+    write_table(responses.drop("body"), f"{folder}/requests")
+
+
 def write_staged_quotes(staged: DataFrame, folder: str, mode: str) -> None:
     """One staged CSV folder per instrument (symbol=<name>/), lines in file order.
 

@@ -69,6 +69,7 @@ JOBS = {
     "new_listing_performance": catalog.new_listing_performance,
     "audit_price_files": price_files.audit_price_files,
     "compare_refreshed_candle_files": price_files.compare_refreshed_candle_files,
+    "rebuild_from_saved_responses": catalog.rebuild_from_saved_responses,
     "sql_over_bars": quotes.query_quote_bars,
     "upsert_candle_history": history_merge.upsert_candle_history,
     "dedupe_trade_ticks": trades.dedupe_trade_ticks,

@@ -129,3 +129,16 @@ def test_long_json_numbers_keep_every_digit(spark):
     assert str(bar.volume) == "2800000000000.12345678"
     assert (str(bar.open), str(bar.high), bar.low, str(bar.close), bar.trades) == (
         "0.00007000", "1.50000000", None, "0.12345679", 42)
+
+
+def test_a_data_folder_keeps_its_own_history(spark, data_root, scratch):
+    data = f"{scratch}/tables"
+    responses = read_table(spark, f"{data_root}/sf0.001", "history_responses")
+    responses.where("response_id % 2 = 0").write.parquet(f"{data}/history_responses.parquet")
+    history_merge.upsert_candle_history(spark, data)
+    responses.where("response_id % 2 = 1").write.mode("append").parquet(f"{data}/history_responses.parquet")
+    spark.catalog.refreshByPath(data)
+    found = history_merge.upsert_candle_history(spark, data)
+    assert [r for r in found.inputFiles() if "upto=1" in r]
+    at_once = history_merge.upsert_candle_history(spark, data, store=f"{scratch}/at_once")
+    assert bag(found.collect()) == bag(at_once.collect())
