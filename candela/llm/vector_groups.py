@@ -3,8 +3,10 @@
 Each shard of the vectors gets a hierarchical navigable small-world graph. Every vector is
 searched in every shard with a beam of candidates. Audits compare some of the searches with
 exact ones and widen the beam until nothing worth mentioning is missed. A search whose beam
-holds links only is widened to the whole shard, so large groups are complete. What the graph
-finds is verified in double precision.
+holds links only is widened to the whole shard, so large groups are complete. Audits leave such
+searches out, weigh all others alike and go on until they have seen enough with links, so a large group
+can't hide what small ones lose. Where links are rare, that means an exact search for most vectors.
+What the graph finds is verified in double precision.
 """
 
 from __future__ import annotations
@@ -23,8 +25,10 @@ MIN_COSINE = 0.9
 NEIGHBOURS = 16
 BEAM = 16
 RECALL = 0.99
-# Searches of each batch that are repeated exactly.
-AUDITED = 32
+# Of each batch, so many searches with links are repeated exactly, and all if it has fewer.
+AUDITED = 64
+# A beam of more than this part of a shard costs as much as looking at all of it.
+WIDEST = 1 / 64
 
 
 class SmallWorld:
@@ -134,33 +138,42 @@ def _linked(ids: np.ndarray, rows_of: np.ndarray, vectors: np.ndarray, least: fl
     """Index of one shard; results have (id, other, links) rows that count and connect the links of each query."""
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     graph, beam = SmallWorld(unit), BEAM
+    audits = np.random.default_rng(7)
     group = np.arange(len(ids))  # members already connected by earlier queries share a number
 
     def exact(queries: np.ndarray) -> list[np.ndarray]:
-        step = max(1, 8_000_000 // len(unit))
-        return [np.flatnonzero(s >= least) for low in range(0, len(queries), step) for s in queries[low:low + step] @ unit.T]
+        """All members that may be linked; double precision decides later."""
+        step, queries = max(1, 8_000_000 // len(unit)), queries.astype(np.float32)
+        return [np.flatnonzero(s > least - 1e-4) for low in range(0, len(queries), step)
+                for s in queries[low:low + step] @ graph.vectors.T]
 
-    def hits(queries: np.ndarray) -> list[np.ndarray]:
+    def hits(asked: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
         nonlocal beam
-        audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-        truth = exact(queries[audited])
-        while True:
+        while beam <= len(unit) * WIDEST:
             found, sims = graph.search(queries, beam)
             near = sims > least - 1e-4
             result = [f[n] for f, n in zip(found, near)]
-            full = np.flatnonzero(near.all(axis=1))
-            for i, r in zip(full, exact(queries[full])):
+            full = near.all(axis=1)
+            for i, r in zip(np.flatnonzero(full), exact(queries[full])):
                 result[i] = r
-            missed = sum(len(np.setdiff1d(t, result[i])) for i, t in zip(audited, truth))
-            if missed <= (1 - RECALL) * sum(map(len, truth)) or beam >= len(unit):
+            rest, shares = audits.permutation(np.flatnonzero(~full)), []
+            while len(rest) and len(shares) < AUDITED:
+                part, rest = rest[:4 * AUDITED], rest[4 * AUDITED:]
+                for i, truth in zip(part, exact(queries[part])):
+                    others = truth[ids[truth] != asked[i]]
+                    if len(others):
+                        shares.append(np.isin(others, result[i]).mean())
+                    result[i] = truth
+            if not len(rest) or np.mean(shares) >= RECALL:
                 return result
             beam *= 2
+        return exact(queries)
 
     def query(asked: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
         rows, queries = [], queries / np.linalg.norm(queries, axis=1)[:, None]
         for low in range(0, len(asked), 2000):
             part = queries[low:low + 2000]
-            for q, v, found in zip(asked[low:low + 2000], part, hits(part)):
+            for q, v, found in zip(asked[low:low + 2000], part, hits(asked[low:low + 2000], part)):
                 found = found[(ids[found] != q) & (unit[found] @ v >= least)]
                 if not len(found):
                     continue

@@ -39,6 +39,25 @@ def test_groups_against_all_pairs(spark, rows):
     assert vector_groups.group_vectors(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_large_group_hides_no_small_ones():
+    # Made-up vectors of one shard: unrelated ones, pairs just above the bound among them, and one large group.
+    rng = np.random.default_rng(6)
+
+    def near(v, cosine):
+        side = rng.normal(size=v.shape)
+        side -= (side * v).sum(axis=1, keepdims=True) * v
+        return cosine * v + np.sqrt(1 - cosine ** 2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+
+    unit = rng.normal(size=(8000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    vectors = np.concatenate([unit, near(unit[:500], 0.905), near(np.repeat(unit[-1:], 1500, axis=0), 0.97)])
+    ids = np.arange(len(vectors))
+    found = vector_groups._linked(ids, np.ones(len(ids), int), vectors, 0.9)(ids, vectors).to_pandas().groupby("id")["links"].sum()
+    pairs = np.r_[0:500, 8000:8500]
+    assert (found.reindex(pairs).fillna(0) >= 1).mean() >= 0.99
+    assert (found.reindex(np.r_[7999, 8500:10000]) >= 1499).mean() > 0.99
+
+
 def test_top_vectors_against_all_scores(spark, rows):
     found = vector_top.top_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 7 == 0).collect()
     whole = {i: np.floor(np.array(v) * 256).astype(int) for i, v, *_ in rows if i < 1000 or i > 1005}
