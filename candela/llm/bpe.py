@@ -8,6 +8,7 @@ several times faster than encoding running text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -39,21 +40,24 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encode texts to unsigned 32-bit ids, remembering the ids of words."""
+    """Encode texts to unsigned 32-bit ids, remembering the ids of words.
+
+    The name of a special token inside a text becomes that token, as the tokenizers library does by default.
+    """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        # Names of special tokens inside a document are ordinary text.
-        self._tokenizer.encode_special_tokens = True
+        # They end words where no space does, so texts that hold one are encoded in one go.
+        self._names = [t["content"] for t in json.loads(definition).get("added_tokens") or ()]
         self._known: dict[str, bytes] = {}
         self._stops = dict(zip("\x01\x02", self._ids([",", "."])))
 
-    @staticmethod
-    def _words(text: str) -> list[str] | None:
-        if "\x01" in text or "\x02" in text or _BREAK_SIGN in text or _MIXED_SPACE.search(text):
+    def _words(self, text: str) -> list[str] | None:
+        if ("\x01" in text or "\x02" in text or _BREAK_SIGN in text or any(n in text for n in self._names)
+                or _MIXED_SPACE.search(text)):
             return None
         text = _BREAK.sub(f" {_BREAK_SIGN}", text)
         for stop, sign in _STOPS:

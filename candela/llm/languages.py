@@ -29,7 +29,7 @@ FAMILIES = {
     "ca": "romance", "es": "romance", "fr": "romance", "it": "romance", "pt": "romance", "ro": "romance",
     "bg": "slavic", "cs": "slavic", "pl": "slavic", "ru": "slavic", "sk": "slavic", "uk": "slavic",
 }
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and signs such as ² and ½, which aren't letters
 
 
 @lru_cache(maxsize=1)
@@ -39,7 +39,7 @@ def _letters() -> np.ndarray:
 
 def text_features(text: str | None) -> np.ndarray | None:
     """Unit vector of the one to three letter sequences of a whole text; None without letters."""
-    if not text or not _LETTER.search(text):
+    if not text or not any(m[0].isalpha() for m in _LETTER.finditer(text)):
         return None
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
     # Whatever is no letter ends a word; beyond the basic plane all characters count as letters.
