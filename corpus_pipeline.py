@@ -6,6 +6,8 @@ documents with the same columns. The last one returns packed token sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,16 @@ from candela.session import materialize, new_run_dir
 from candela.sources.tables import read_table
 
 
-def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with n_chars brought up to date where it is one of them."""
-    return docs.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"`{c}`")
-                         for c in columns])
+def _apply(operator: Callable[[DataFrame], DataFrame], docs: DataFrame, new_texts: bool = False) -> DataFrame:
+    """The rows that an operator returns, with the columns of `docs`; with new texts, n_chars follows them.
+
+    Operators add columns of their own. Those of `docs` have other names meanwhile, so equal ones keep
+    their values and types.
+    """
+    names = {c: c if c in ("doc_id", "text", "lang") else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    found = operator(docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]))
+    return found.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if new_texts and c == "n_chars"
+                          else F.col(n).alias(c) for c, n in names.items()])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +38,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Without labels there is no language to tell, and documents with letters stay all the same.
     """
-    found = add_language(docs, fit_languages(spark, docs))
-    return found.where(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select(*docs.columns)
+    model = fit_languages(spark, docs)
+    return _apply(lambda d: add_language(d, model).where(~F.col("lang_pred").eqNullSafe(UNKNOWN)), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,26 +47,35 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by a number of their own, so copies without a doc_id or under the same one go too.
     """
-    # The numbers depend on how rows are dealt, so they are stored with the texts.
-    rows = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "near_duplicates", compression="zstd")
-    groups = simhash_groups(spark, rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
-    firsts = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(firsts.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    def firsts_of_groups(docs: DataFrame) -> DataFrame:
+        # The numbers depend on how rows are dealt, so they are stored with the texts.
+        rows = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "near_duplicates", compression="zstd")
+        groups = simhash_groups(spark, rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+        order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+        firsts = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+        return rows.join(firsts.select("first._row"), "_row", "left_semi")
+
+    return _apply(firsts_of_groups, docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that appear earlier in the corpus; every document stays, with the rest of its words."""
-    return _with_length(remove_repeats(docs), docs.columns)
+    """Remove passages that appear earlier in the corpus; every document stays, with the rest of its words.
+
+    Null texts stay null. Repeated rows, which no stage before leaves, count as one text.
+    """
+    return _apply(remove_repeats, docs, new_texts=True)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts by a mark."""
-    return _with_length(redact_secrets(docs), docs.columns)
+    """Replace credentials in the texts by a mark. Null texts stay null, and repeated rows are treated alike."""
+    return _apply(redact_secrets, docs, new_texts=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 1024."""
+    """Pack the tokens of all documents into sequences of 1024.
+
+    A null text is packed as an empty one, repeated rows one by one. Other columns go.
+    """
     return pack_documents(spark, docs, tokenizer_json())
 
 

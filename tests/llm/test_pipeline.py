@@ -61,3 +61,13 @@ def test_documents_without_labels_stay(spark, docs):
 def test_empty_table_passes_all_stages(spark, docs):
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_columns_named_like_results_keep_their_values(spark, docs):
+    own = ["lang_pred", "score", "n_words", "n_removed", "secrets", "component_id", "fingerprint", "a.b"]
+    more = docs.select("doc_id", "text", "lang", *[F.concat(F.lit(c), F.col("doc_id")).alias(c) for c in own])
+    for _, stage in pipeline.STAGES[:-1]:
+        found = stage(spark, more, "")
+        assert found.schema.simpleString() == more.schema.simpleString()
+        rows = [r for r in found.collect() if r["doc_id"] is not None]
+        assert rows and all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in own)
