@@ -29,11 +29,15 @@ MAX_WORDS = 4
 TOP = 2000
 # A phrase goes if a longer one has at least this share (in percent) of its occurrences.
 COVERED = 80
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 # A filter has about so many bits per entry, but never more than FILTER_BITS.
 BITS_PER_ENTRY, FILTER_BITS = 32, 1 << 27
+# Hashes leave a task in batches of so many.
+ROWS = 100_000
 # Candidates in one trie; more of them are counted in several passes.
 TRIE_PHRASES = 500_000
+# Their counts leave a task in runs of so many.
+RUN = 1024
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else ord(".") if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 _SHARD = "lang string, words array<string>, counts array<long>, codes binary"
@@ -112,7 +116,7 @@ def _grown(codes: np.ndarray, keys: np.ndarray, filters: list[Filter]) -> tuple[
     """Positions and keys of all phrases one word longer than the last filter's, made of phrases that pass all filters."""
     passed = filters[0](keys)
     passed[0] = False
-    at = np.flatnonzero(passed[codes])
+    at = np.flatnonzero(passed[codes]).astype(np.int32)
     grown = keys[codes[at]]
     for length, known in enumerate([*filters[1:], None], 2):
         # Both the phrase without its last word and the one without its first are frequent.
@@ -125,86 +129,120 @@ def _grown(codes: np.ndarray, keys: np.ndarray, filters: list[Filter]) -> tuple[
 
 
 def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    """Language, distinct words and codes of each shard."""
     for batch in batches:
         for i in range(batch.num_rows):
             yield batch.column(0)[i].as_py(), batch.column(1)[i].values, np.frombuffer(batch.column(2)[i].as_buffer(), "<i4")
 
 
 def _candidates(spark: SparkSession, shards: DataFrame, words: DataFrame, min_count: int, max_words: int) -> DataFrame:
-    """lang and phrase (its words) of all phrases of two words or more that may be frequent."""
+    """lang and phrase (its words) of all phrases of two words or more that may be frequent.
+
+    Hashes are summed first. Then one of the shards that hold a phrase, told by its mark, spells it out.
+    """
     sent = [spark.sparkContext.broadcast(Filter(words.select(_word_key().alias("key")), "key"))]
+    spellers = []
     for _ in range(max_words - 1):
-        def counted(batches: Iterator[pa.RecordBatch], known: list = list(sent)) -> Iterator[pa.RecordBatch]:
-            for lang, own, codes in _shard_rows(batches):
-                _, keys = _grown(codes, _word_keys(lang, own), [f.value for f in known])
-                keys, counts = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(counts)], names=["key", "n"])
-
-        sums = shards.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        frequent = materialize(spark, sums.where(F.col("n") >= min_count).select("key"), "phrase_keys")
+        def counted(batches: Iterator[pa.RecordBatch], known: tuple = tuple(sent)) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for mark, (lang, own, codes) in zip(batch.column("mark").to_pylist(), _shard_rows([batch])):
+                    _, keys = _grown(codes, _word_keys(lang, own), [f.value for f in known])
+                    keys, counts = np.unique(keys, return_counts=True)
+                    for low in range(0, len(keys), ROWS):
+                        part = keys[low:low + ROWS].view("i8")
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, counts[low:low + ROWS], np.full(len(part), mark))],
+                                                         names=["key", "n", "mark"])
+
+        sums = shards.mapInArrow(counted, "key long, n long, mark long").groupBy("key").agg(F.sum("n").alias("n"), F.min("mark").alias("mark"))
+        frequent = materialize(spark, sums.where(F.col("n") >= min_count).select(
+            "key", F.col("key").bitwiseXOR(F.col("mark")).alias("marked")), "phrase_keys")
         sent.append(spark.sparkContext.broadcast(Filter(frequent, "key")))
+        spellers.append(spark.sparkContext.broadcast(Filter(frequent, "marked")))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [f.value for f in sent]
-        for lang, own, codes in _shard_rows(batches):
-            keys = _word_keys(lang, own)
-            for length in range(2, max_words + 1):
-                at, grown = _grown(codes, keys, known[:length - 1])
-                frequent = known[length - 1](grown)
-                first = at[frequent][np.unique(grown[frequent], return_index=True)[1]]
-                if len(first):
-                    phrases = own.take(pa.array((codes[first[:, None] + np.arange(length)] - 1).ravel()))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(first)), pa.ListArray.from_arrays(np.arange(len(first) + 1) * length, phrases)],
-                        names=["lang", "phrase"])
+        for batch in batches:
+            for mark, (lang, own, codes) in zip(batch.column("mark").to_numpy().view("u8"), _shard_rows([batch])):
+                keys = _word_keys(lang, own)
+                for length, speller in enumerate(spellers, 2):
+                    at, grown = _grown(codes, keys, known[:length - 1])
+                    mine = speller.value(grown ^ mark)
+                    first = at[mine][np.unique(grown[mine], return_index=True)[1]]
+                    if len(first):
+                        phrases = own.take(pa.array((codes[first[:, None] + np.arange(length)] - 1).ravel()))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([lang] * len(first)), pa.ListArray.from_arrays(np.arange(len(first) + 1) * length, phrases)],
+                            names=["lang", "phrase"])
 
     return shards.mapInArrow(spelled, "lang string, phrase array<string>").distinct()
 
 
 class Trie:
-    """A double array: the state after a word is base[state] + word, if check says that it comes from that state."""
-
-    def __init__(self, phrases: list[tuple[str, ...]]):
-        self.words = pa.array(sorted({w for p in phrases for w in p}), pa.string())
-        number = {w: i for i, w in enumerate(self.words.to_pylist(), 1)}
-        root: dict = {}
-        for i, phrase in enumerate(phrases):
-            node = root
-            for word in phrase:
-                node = node.setdefault(number[word], {})
-            node[0] = i  # the phrase that ends here
-        self.shift = len(number) + 1
-        base, check, ends = (np.full(4 * self.shift + 1024, fill, np.int64) for fill in (0, -1, -1))
-        check[0], free = 0, 1
-        waiting = [(0, root)]
-        for state, node in waiting:
-            children = np.array(sorted(k for k in node if k))
-            ends[state] = node.get(0, -1)
-            if not len(children):
-                continue
-            while check[free] != -1:
-                free += 1
-            start, tries = free, 0
-            # States lie at start + (word - first word); full ranges are passed over ever faster.
-            while True:
-                places = start + children - children[0]
-                if places[-1] + self.shift >= len(check):
-                    base, check, ends = (np.concatenate([x, np.full(len(x), fill)]) for x, fill in ((base, 0), (check, -1), (ends, -1)))
-                if (check[places] == -1).all():
-                    break
+    """A double array: the state after a word is base[state] + word, if check says that it comes from that state.
+
+    A phrase's first symbol is its language; `ends` has the number of the phrase that ends in a state.
+    """
+
+    def __init__(self, languages: pa.Array, phrases: pa.ListArray):
+        self.words = pc.unique(pa.concat_arrays([languages, phrases.flatten()]))
+        lengths = phrases.value_lengths().to_numpy()
+        longest = int(lengths.max(initial=0))
+        symbols = np.zeros((len(phrases), longest + 1), np.int64)
+        symbols[:, 0] = pc.index_in(languages, self.words).to_numpy() + 1
+        column = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
+        symbols[np.repeat(np.arange(len(phrases)), lengths), column] = pc.index_in(phrases.flatten(), self.words).to_numpy() + 1
+
+        self.reach, self.free = len(self.words) + 2, 1
+        self.base, self.check = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        state = np.zeros(len(phrases), np.int64)
+        for symbol in symbols.T:
+            live = np.flatnonzero(symbol)
+            edges, own = np.unique(state[live] * self.reach + symbol[live], return_inverse=True)
+            state[live] = self._add_states(edges // self.reach, edges % self.reach)[own]
+        self.ends = np.full(len(self.check), -1)
+        self.ends[state] = np.arange(len(phrases))
+
+    def _add_states(self, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Room for the states after sorted (parent, symbol) pairs: large families first, single ones in the gaps."""
+        room = 2 * len(parents) + 2 * self.reach
+        self.base = np.concatenate([self.base, np.zeros(room, np.int64)])
+        self.check = np.concatenate([self.check, np.full(room, -1)])
+        places = np.zeros(len(parents), np.int64)
+        first = np.flatnonzero(np.r_[True, parents[1:] != parents[:-1]]) if len(parents) else np.zeros(0, int)
+        sizes = np.diff(np.r_[first, len(parents)])
+        for i in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > 1)]:
+            family = slice(first[i], first[i] + sizes[i])
+            offsets = symbols[family] - symbols[first[i]]
+            while self.check[self.free] != -1:
+                self.free += 1
+            start, tries = self.free, 0
+            while (self.check[start + offsets] != -1).any():
                 tries += 1
-                start += 1 + tries // 8
-            base[state] = start - children[0]
-            check[places] = state
-            waiting += [(int(p), node[int(c)]) for p, c in zip(places, children)]
-        self.base, self.check, self.ends = base, check, ends
-
-    def count(self, lang: str, words: pa.Array, codes: np.ndarray, longest: int) -> np.ndarray:
-        """How often each phrase occurs in a shard; phrases begin with their language."""
+                start += 1 + tries // 8  # full stretches are passed over ever faster
+                if start + 2 * self.reach > len(self.check):
+                    self.base = np.concatenate([self.base, np.zeros(len(self.base), np.int64)])
+                    self.check = np.concatenate([self.check, np.full(len(self.check), -1)])
+            if tries > 4:  # leave crowded stretches to the single ones
+                self.free = start
+            places[family] = start + offsets
+            self.check[start + offsets] = parents[first[i]]
+        alone = first[sizes == 1]
+        places[alone] = np.flatnonzero(self.check == -1)[:len(alone)]
+        self.check[places[alone]] = parents[alone]
+        self.base[parents] = places - symbols
+        # Any word may be tried after any state.
+        spare = int(places.max(initial=0)) + self.reach + 1
+        self.base, self.check = self.base[:max(spare, self._used())], self.check[:max(spare, self._used())]
+        return places
+
+    def _used(self) -> int:
+        return int(np.flatnonzero(self.check != -1)[-1]) + self.reach + 1
+
+    def count(self, lang: str, words: pa.Array, codes: np.ndarray, longest: int, total: np.ndarray) -> None:
+        """Add to `total` how often each phrase occurs in a shard."""
         own = np.r_[0, pc.index_in(words, self.words).fill_null(-1).to_numpy() + 1]
         own = np.r_[own[codes], np.zeros(longest, np.int64)]
         start = pc.index(self.words, lang).as_py() + 1
-        total = np.zeros(len(self.check), np.int64)
         if start and self.check[self.base[0] + start] == 0:
             at = np.flatnonzero(own)
             state = np.full(len(at), self.base[0] + start)
@@ -214,8 +252,8 @@ class Trie:
                 goes = (word > 0) & (after > 0)
                 goes[goes] = self.check[after[goes]] == state[goes]
                 at, state = at[goes], after[goes]
-                total += np.bincount(state, minlength=len(total))
-        return total
+                ended = self.ends[state]
+                total += np.bincount(ended[ended >= 0], minlength=len(total))
 
 
 def _exact_counts(spark: SparkSession, shards: DataFrame, candidates: DataFrame, max_words: int) -> DataFrame:
@@ -226,19 +264,33 @@ def _exact_counts(spark: SparkSession, shards: DataFrame, candidates: DataFrame,
         F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)).alias("part")), "phrase_candidates")
     counts = []
     for part in range(parts):
-        own = numbered.where(F.col("part") == part).select("id", "lang", "phrase").toArrow()
-        ids = own["id"].to_numpy()
-        trie = spark.sparkContext.broadcast(Trie([(a, *b) for a, b in zip(own["lang"].to_pylist(), own["phrase"].to_pylist())]))
-
-        def counted(batches: Iterator[pa.RecordBatch], trie=trie, ids=ids) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(trie.value.check), np.int64)
+        own = numbered.where(F.col("part") == part).select("id", "lang", "phrase").toArrow().combine_chunks()
+        ids, (lang, phrase) = own["id"].to_numpy(), (pa.concat_arrays(own[c].chunks) if own.num_rows else pa.array([], own[c].type)
+                                                     for c in ("lang", "phrase"))
+        trie = spark.sparkContext.broadcast((Trie(lang, phrase), ids))
+
+        def counted(batches: Iterator[pa.RecordBatch], sent=trie) -> Iterator[pa.RecordBatch]:
+            trie, ids = sent.value
+            total = np.zeros(len(ids), np.int64)
             for lang, words, codes in _shard_rows(batches):
-                total += trie.value.count(lang, words, codes, max_words)
-            ended = np.flatnonzero((total > 0) & (trie.value.ends >= 0))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[trie.value.ends[ended]]), pa.array(total[ended])], names=["id", "a"])
-
-        sums = shards.mapInArrow(counted, "id long, a long").groupBy("id").agg(F.sum("a").alias("a"))
-        counts.append(materialize(spark, sums, "phrase_counts"))
+                trie.count(lang, words, codes, max_words, total)
+            runs = [total[low:low + RUN].astype("<i8").tobytes() for low in range(0, len(total), RUN)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(runs)), pa.int64()), pa.array(runs, pa.binary())], names=["run", "counts"])
+
+        def summed(batches: Iterator[pa.RecordBatch], sent=trie) -> Iterator[pa.RecordBatch]:
+            ids, run, total = sent.value[1], None, None
+            for batch in batches:
+                for number, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    if number != run:
+                        if run is not None:
+                            yield pa.RecordBatch.from_arrays([pa.array(ids[run * RUN:(run + 1) * RUN]), pa.array(total)], names=["id", "a"])
+                        run, total = number, 0
+                    total = total + np.frombuffer(counts.as_buffer(), "<i8")
+            if run is not None:
+                yield pa.RecordBatch.from_arrays([pa.array(ids[run * RUN:(run + 1) * RUN]), pa.array(total)], names=["id", "a"])
+
+        sums = shards.mapInArrow(counted, "run long, counts binary").repartition("run").sortWithinPartitions("run")
+        counts.append(materialize(spark, sums.mapInArrow(summed, "id long, a long"), "phrase_counts"))
     return numbered.join(reduce(DataFrame.unionByName, counts), "id").select("lang", "phrase", "a")
 
 
@@ -262,13 +314,14 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, text: str = "text", langu
     language. A phrase goes if a longer frequent one covers most of its occurrences. A null language is
     'und', null and empty texts have no words, and every repeated row counts.
     """
-    shards = materialize(spark, shards_of(docs, text, language), "word_shards", compression="zstd")
+    marked = shards_of(docs, text, language).withColumn("mark", F.xxhash64(F.monotonically_increasing_id()))
+    shards = materialize(spark, marked, "word_shards", compression="zstd")
     every = shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")) \
         .groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("a"))
     totals = shards.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y).alias("n")) \
         .groupBy("lang").agg(F.sum("n").alias("n"))
     words = materialize(spark, every.where(F.col("a") >= min_count), "frequent_words")
-    coded = shards.select("lang", "words", "codes")
+    coded = shards.select("lang", "words", "codes", "mark")
     candidates = _candidates(spark, coded, words, min_count, max_words)
     phrases = materialize(spark, _exact_counts(spark, coded, candidates, max_words).where(F.col("a") >= min_count), "phrases")
 
