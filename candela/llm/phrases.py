@@ -199,7 +199,8 @@ class Trie:
             live = np.flatnonzero(symbol)
             edges, own = np.unique(state[live] * self.reach + symbol[live], return_inverse=True)
             state[live] = self._add_states(edges // self.reach, edges % self.reach)[own]
-        self.ends = np.full(len(self.check), -1)
+        self.base, self.check = self.base.astype(np.int32), self.check.astype(np.int32)
+        self.ends = np.full(len(self.check), -1, np.int32)
         self.ends[state] = np.arange(len(phrases))
 
     def _add_states(self, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
