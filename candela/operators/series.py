@@ -181,6 +181,12 @@ def mean_lowest_close_by_day(lowest: DataFrame) -> DataFrame:
     return lowest.groupBy("day").agg(exact_mean("min_close").alias("avg_min_close"))
 
 
+def daily_closes(bars: DataFrame, key: str | Keys = "symbol", ts: str = "bar_start") -> DataFrame:
+    """One close above zero per series and calendar day: that of the day's latest bar with one."""
+    return (bars.where(F.col("close") > 0).groupBy(*_keys(key), F.to_date(ts).alias("day"))
+            .agg(F.max_by("close", ts).alias("close")))
+
+
 def performance_by_age(bars: DataFrame, key: str | Keys = "symbol", ts: str = "bar_start") -> DataFrame:
     """How all series fare with age: closes relative to each series' first day, by days since then.
 
@@ -188,8 +194,7 @@ def performance_by_age(bars: DataFrame, key: str | Keys = "symbol", ts: str = "b
     gap. `pairs` series have a bar at an age, and `below_start` of them closed below their first day.
     """
     keys = _keys(key)
-    days = (bars.where(F.col("close") > 0).groupBy(*keys, F.to_date(ts).alias("_day"))
-            .agg(F.max_by("close", ts).alias("close")))
+    days = daily_closes(bars, keys, ts).withColumnRenamed("day", "_day")
     starts = days.groupBy(*keys).agg(F.min("_day").alias("_first"), F.min_by("close", "_day").alias("_start"))
     aged = join_per_series(days, starts, keys, spread_by=("_day",))
     ratio = F.col("close").cast("double") / F.col("_start").cast("double")

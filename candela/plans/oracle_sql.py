@@ -634,6 +634,51 @@ SELECT symbol_id, max(price) AS max_price, min(price) AS min_price, count(*) AS
        max(ts) AS last_ts
 FROM trades GROUP BY symbol_id"""
 
+# ---------------------------------------------------------------- the market as a whole
+
+MERGE_DAILY_HISTORY_SQL = _with(CANDLE_BARS, HISTORY_BARS, TRADES, DAILY_TRADE_BARS) + """,
+sources AS (
+  SELECT 1 AS pref, 'download' AS source, symbol_id, bar_start, open, high, low, close, volume, trades
+  FROM history_bars WHERE period_id = '1DAY'
+  QUALIFY row_number() OVER (PARTITION BY symbol_id, bar_start ORDER BY fetched_at DESC, response_id DESC) = 1
+  UNION ALL SELECT 2, 'file', symbol_id, bar_start, open, high, low, close, volume, trades FROM candle_bars
+  UNION ALL SELECT 3, 'trades', symbol_id, bar_start, open, high, low, close, volume, trades FROM bars)
+SELECT symbol_id, bar_start, source, open, high, low, close, volume, trades,
+       CAST(count(*) OVER same AS INTEGER) AS sources,
+       CASE WHEN count(*) FILTER (close > 0) OVER same > 1
+            THEN (max(close) FILTER (close > 0) OVER same)::DOUBLE / (min(close) FILTER (close > 0) OVER same)::DOUBLE - 1
+       END AS close_spread
+FROM sources WHERE bar_start IS NOT NULL
+WINDOW same AS (PARTITION BY symbol_id, bar_start)
+QUALIFY row_number() OVER (PARTITION BY symbol_id, bar_start ORDER BY open + high + low + close IS NULL, pref) = 1"""
+
+COMPARE_COINS_WITH_MARKET_SQL = _with(CANDLE_BARS) + """,
+days AS (
+  SELECT symbol, CAST(bar_start AS DATE) AS day, arg_max(close, bar_start) AS close
+  FROM candle_bars WHERE close > 0 GROUP BY 1, 2),
+gains AS (
+  SELECT d.symbol, d.day, d.close::DOUBLE / b.close::DOUBLE - 1 AS gain
+  FROM days d JOIN days b ON b.symbol = d.symbol AND b.day + 1 = d.day),
+both_sides AS (SELECT *, avg(gain) OVER (PARTITION BY day) AS market FROM gains)
+SELECT symbol, count(*) AS days, avg(gain) AS avg_return, avg(market) AS market_return,
+       CASE WHEN max(market) - min(market) > 1e-12 THEN covar_pop(gain, market) / var_pop(market) END AS beta,
+       CASE WHEN max(market) - min(market) > 1e-12 AND max(gain) - min(gain) > 1e-12 THEN corr(gain, market) END AS correlation
+FROM both_sides GROUP BY symbol"""
+
+# Sums become doubles by way of text, which gives the nearest double.
+TURNOVER_BY_MARKET_SQL = _with(TRADES) + """,
+records AS (
+  SELECT symbol_id, exchange, upper(trim(asset_id_quote)) AS quote FROM symbol_catalog
+  QUALIFY row_number() OVER (PARTITION BY symbol_id ORDER BY exchange, pos) = 1),
+placed AS (
+  SELECT t.symbol_id, r.quote, r.exchange, CAST(date_trunc('month', t.ts) AS DATE) AS month,
+         t.price * t.size::DECIMAL(20,8) AS value, upper(taker_side) AS side
+  FROM trades t LEFT JOIN records r USING (symbol_id))
+SELECT CASE grouping(quote, exchange, month) WHEN 3 THEN 'quote' WHEN 1 THEN 'exchange' ELSE 'month' END AS level,
+       quote, exchange, month, count(DISTINCT symbol_id) AS pairs, count(*) AS trades, CAST(sum(value) AS VARCHAR)::DOUBLE AS turnover,
+       coalesce(sum(value) FILTER (side = 'BUY'), 0)::DOUBLE / nullif(sum(value) FILTER (side IN ('BUY', 'SELL')), 0)::DOUBLE AS buy_share
+FROM placed GROUP BY GROUPING SETS ((quote), (quote, exchange), (quote, exchange, month))"""
+
 
 def by_query() -> dict[str, str]:
     """Query name -> reference SQL, for every job whose result SQL can state."""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from candela.plans import candles, catalog, history_merge, price_files, quotes, reports, trades
+from candela.plans import candles, catalog, history_merge, market, price_files, quotes, reports, trades
 from candela.plans import oracle_sql as O
 from tests.compare import assert_same
 
@@ -80,6 +80,9 @@ JOBS = {
     "rank_troughs_from_trades": trades.rank_troughs_from_trades,
     "avg_daily_close_from_trades": trades.avg_daily_close_from_trades,
     "avg_lowest_close_by_day_from_trades": trades.avg_lowest_close_by_day_from_trades,
+    "merge_daily_history": market.merge_daily_history,
+    "compare_coins_with_market": market.compare_coins_with_market,
+    "turnover_by_market": market.turnover_by_market,
 }
 
 SQL = O.by_query()
