@@ -29,6 +29,11 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _one_line(url: Column) -> Column:
+    """The URL with line breaks percent-encoded, as one would end its header line."""
+    return F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+
+
 def _record_id(*parts: Column) -> Column:
     name = F.md5(F.concat_ws("|", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts]))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(name, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
@@ -61,7 +66,7 @@ def write_web_archive(spark: SparkSession, pages: DataFrame, path: str, key: str
     lines = [F.lit("WARC/1.1"),
              F.concat(F.lit("WARC-Type: "), F.col("record_type")),
              F.concat(F.lit("WARC-Record-ID: "), _record_id(F.col("page_id"), F.col("url"), F.col("copy"))),
-             F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
+             F.concat(F.lit("WARC-Target-URI: "), _one_line(F.col("url"))),
              F.lit(f"WARC-Date: {captured_at}"),
              F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("payload_digest")),
              F.concat(F.lit("WARC-Refers-To: "), target),
@@ -93,16 +98,37 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "page_id", "record_type", "refers_to", F.concat("header", block, F.lit(b"\r\n\r\n")).alias("record"))
 
 
+def _field(name: str) -> Column:
+    """The value of a field in a record's header; null if it has none."""
+    found = F.regexp_extract(F.decode("header", "UTF-8"), f"\r\n{name}: ([^\r\n]*)\r\n", 1)
+    return F.when(found != "", found)
+
+
 def read_payload_index(spark: SparkSession, path: str) -> DataFrame:
-    """Per record the size and digest of its stored payload; a payload that doesn't match its address stops the job."""
+    """Per record what its header says, with the size and digest of its stored payload.
+
+    Record type, digest and the record referred to come from the header's own bytes. A payload that matches
+    neither its address nor the digest of a header stops the job, and so does a reference to no response.
+    """
     stored = spark.read.parquet(f"{path}/payloads").withColumn("found", F.unhex(F.sha2("payload", 256)))
     checked = stored.select(
         F.when(F.col("found") == F.col("address"), F.col("address"))
         .otherwise(F.raise_error(F.lit("a stored payload does not match its address"))).alias("address"),
         F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
-    headers = spark.read.parquet(f"{path}/headers").select("page_id", "address", "record_type", "refers_to")
-    return headers.join(checked, "address").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = spark.read.parquet(f"{path}/headers").select(
+        "page_id", "address", _field("WARC-Type").alias("record_type"), _field("WARC-Payload-Digest").alias("digest"),
+        _field("WARC-Record-ID").alias("record_id"), _field("WARC-Refers-To").alias("target"))
+    # A payload has one record that others refer to, so it is found by address, with the payload.
+    responses = records.where("record_type = 'response'").select(
+        "address", F.col("record_id").alias("response_id"), F.col("page_id").alias("response_page"))
+    plain = records.where(F.col("target").isNull()).join(checked, "address").withColumn("refers_to", F.lit(None).cast("long"))
+    revisits = records.where(F.col("target").isNotNull()).join(checked, "address").join(responses, "address", "left") \
+        .withColumn("refers_to", F.when(F.col("target") == F.col("response_id"), F.col("response_page"))
+                    .otherwise(F.raise_error(F.lit("a revisit refers to no response with its payload"))))
+    matches = F.when(F.col("digest") == F.concat(F.lit("sha1:"), "payload_digest"), F.col("payload_digest")) \
+        .otherwise(F.raise_error(F.lit("a header's digest does not match the stored payload")))
+    return plain.unionByName(revisits.select(plain.columns)).select(
+        "page_id", "payload_bytes", matches.alias("payload_digest"), "record_type", "refers_to")
 
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
