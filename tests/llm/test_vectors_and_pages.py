@@ -92,3 +92,31 @@ def test_archive_gives_the_records_back(spark, scratch):
         length = int(head.rpartition(b"Content-Length: ")[2])
         assert block[length:] == b"\r\n\r\n"
         assert block[:length].split(b"\r\n\r\n", 1)[1] == (payload[r["page_id"]] if r["record_type"] == "response" else b"")
+
+
+def test_archive_of_odd_pages(spark, scratch):
+    # Invented pages: line breaks in URLs, one of them posing as a header field, a null key and clashing column names.
+    pages = [(1, "a\r\nWARC-Type: revisit\r\nb", "x", "?"), (2, "c\n", "x", "?"), (None, "d", "y", "?"), (None, None, "y", "?")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, record_type string").withColumn("address", F.lit(1))
+    web_archive.write_web_archive(spark, table, f"{scratch}/odd")
+    found = [(r["page_id"], r["record_type"], r["refers_to"]) for r in web_archive.read_payload_index(spark, f"{scratch}/odd").collect()]
+    assert sorted(found, key=str) == [(1, "revisit", 2), (2, "response", None), (None, "response", None), (None, "revisit", None)]
+    heads = [bytes(r["record"]).split(b"\r\n\r\n")[0] for r in web_archive.read_records(spark, f"{scratch}/odd").collect()]
+    assert sum(b"WARC-Target-URI: a%0D%0AWARC-Type: revisit%0D%0Ab\r\n" in h for h in heads) == 1
+
+    web_archive.write_web_archive(spark, table.limit(0), f"{scratch}/empty")
+    assert web_archive.read_payload_index(spark, f"{scratch}/empty").count() == 0
+
+
+def test_damaged_headers_stop_the_reader(spark, scratch):
+    pages = spark.createDataFrame([(1, "u1", "same"), (2, "u2", "same")], "page_id long, url string, html string")
+    web_archive.write_web_archive(spark, pages, scratch)
+    headers, text = spark.read.parquet(f"{scratch}/headers"), F.decode("header", "UTF-8")
+    for name, message in (("WARC-Refers-To: <urn:uuid:", "refers to no response"), ("WARC-Payload-Digest: sha1:", "digest does not match")):
+        # The header is damaged on purpose.
+        broken = headers.withColumn("header", F.encode(F.replace(text, F.lit(name), F.lit(f"{name}0")), "UTF-8"))
+        folder = f"{scratch}/{message.split()[0]}"
+        broken.write.parquet(f"{folder}/headers")
+        spark.read.parquet(f"{scratch}/payloads").write.parquet(f"{folder}/payloads")
+        with pytest.raises(Exception, match=message):
+            web_archive.read_payload_index(spark, folder).collect()
