@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from candela.session import new_run_dir
 
+# Links that one task writes, once there are more than the task slots need.
+_TASK_LINKS = 2_000_000
+
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """(node, component) for every linked node; component is its smallest reachable node.
@@ -20,7 +23,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     run = new_run_dir(spark, "components")
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct()
-    seen, turn = None, 0
+    slots, seen, turn = spark.sparkContext.defaultParallelism, None, 0
     while True:
         edges.write.parquet(f"{run}/{turn}")
         edges = spark.read.parquet(f"{run}/{turn}")
@@ -36,4 +39,6 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         # Smaller neighbours, and the node itself, go to the smallest one.
         least = up.groupBy("u").agg(F.min("v").alias("m"))
         down = up.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = down.union(least.select("u", F.col("m").alias("v"))).distinct()
+        # Passes hardly add links, so their number tells how many tasks the next table is worth.
+        edges = down.union(least.select("u", F.col("m").alias("v"))).distinct() \
+            .coalesce(max(slots, state[0] // _TASK_LINKS))
