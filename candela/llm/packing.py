@@ -24,8 +24,8 @@ from candela.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-# Ranks within a length are counted in so many parts, so that one very common length is spread.
-_PARTS = 64
+# Ranks within a length are counted in parts: so many, and one more for every so many pieces of that length.
+_PARTS, _PART_PIECES = 64, 4096
 
 
 def plan_sweeps(lengths: Mapping[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -105,21 +105,22 @@ def token_pieces(docs: DataFrame, definition: str, key: str = "doc_id", text: st
 def place_pieces(spark: SparkSession, pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add sequence_id and offset to rows with doc_id, piece and a length of 1 to `size`.
 
-    `pieces` is read twice, so pass a stored table. Ties and repeated rows are placed like any others.
+    `pieces` is read several times, so pass a stored table. Ties and repeated rows are placed like any others.
     """
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_PARTS))
-    ranked = pieces.withColumn("_part", part)
+    totals = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    parts = spark.createDataFrame([(length, _PARTS + n // _PART_PIECES) for length, n in totals.items()],
+                                  "length long, _parts long")
+    ranked = pieces.join(F.broadcast(parts), "length") \
+        .withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.col("_parts")))
     counts = ranked.groupBy("length", "_part").agg(F.count("*").alias("n"))
-    # At most size * _PARTS counters, whatever the number of documents.
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("length", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_first"))
-    totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = spark.createDataFrame(
         plan_sweeps(totals, size),
         "_length long, _from long, _ranks long, _sequence long, _each long, _offset long")
     place = F.row_number().over(Window.partitionBy("length", "_part").orderBy("doc_id", "piece")) - 1
     rank = F.col("_rank") - F.col("_from")
-    return (ranked.withColumn("_place", place).join(F.broadcast(firsts), ["length", "_part"])
+    return (ranked.withColumn("_place", place).join(firsts, ["length", "_part"])
             .withColumn("_rank", F.col("_first") + F.col("_place"))
             .join(F.broadcast(plan), (F.col("length") == F.col("_length")) & (rank >= 0) & (rank < F.col("_ranks")))
             .select(*pieces.columns,
