@@ -23,6 +23,8 @@ UNKNOWN = "und"
 FEATURES = 4096
 # The machines are fitted on at most about so many labelled texts of each language, spread evenly by a hash.
 TEXTS_PER_LANGUAGE = 800
+# With many languages each has fewer, so that the driver holds about so many texts at most, 16 KB each.
+TEXTS_IN_ALL = 16_000
 # Languages of one family; any other language is a family of its own.
 FAMILIES = {
     "da": "germanic", "de": "germanic", "en": "germanic", "nl": "germanic", "no": "germanic", "sv": "germanic",
@@ -103,10 +105,12 @@ class LanguageModel:
 
 
 def fit_languages(spark: SparkSession, labelled: DataFrame, text: str = "text", language: str = "lang",
-                  families: Mapping[str, str] = FAMILIES, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+                  families: Mapping[str, str] = FAMILIES, per_language: int = TEXTS_PER_LANGUAGE,
+                  in_all: int = TEXTS_IN_ALL) -> LanguageModel:
     """Fit the machines on a bounded part of the rows that have a text and a language.
 
-    About `per_language` different texts of each language are chosen, however many copies a text has.
+    About `per_language` different texts of each language are chosen, or an equal part of `in_all` if that
+    is less, however many copies a text has.
     Executors turn whole texts into feature vectors; only those of the chosen texts are gathered.
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("lang")) \
@@ -114,6 +118,7 @@ def fit_languages(spark: SparkSession, labelled: DataFrame, text: str = "text",
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not counts:
         return LanguageModel(np.zeros((0, FEATURES), "f4"), np.zeros(0, str), families)
+    per_language = min(per_language, in_all / len(counts))
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, per_language / n))])
     chance = F.pmod("hash", F.lit(1 << 20)) / float(1 << 20)
 
