@@ -9,6 +9,8 @@ a scan needs no shuffle, and texts without a kind's cheap mark skip its patterns
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,33 @@ SCOPE = 400
 REDACTED = "[secret]"
 
 _SPAN = "array<struct<start:int,stop:int>>"
+# Items of a long array that are walked at once, and code points of a long text that are cut at once.
+_STRETCH = 256
+_BLOCK = 1024
+
+
+def _walk(items: Column, kind: str, step: Callable[[Column, Column], Column]) -> Column:
+    """(at, out) after a step for each item, which may move `at` and append to `out`, an array of `kind`.
+
+    Appending copies an array, so every stretch of items fills one of its own and all are joined once.
+    """
+    def stretch(held: Column, state: Column, number: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(kind).alias("out"))
+        return F.aggregate(F.slice(held, number * _STRETCH + 1, F.lit(_STRETCH)), start, step, lambda s: F.struct(
+            s["at"].alias("at"), F.concat(state["outs"], F.array(s["out"])).alias("outs")))
+
+    def walk(held: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("outs"))
+        numbers = F.sequence(F.lit(0), F.floor(F.size(held) / _STRETCH).cast("int"))
+        return F.aggregate(numbers, start, lambda state, number: stretch(held, state, number), lambda s: F.struct(
+            s["at"].alias("at"), F.flatten(s["outs"]).alias("out")))
+
+    return _once(items, walk)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -40,8 +69,7 @@ def _spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column
                        lambda m, g: F.struct(F.length(m).alias("size"), F.length(g).alias("part")))
     steps = F.zip_with(F.transform(F.split(text, pattern, -1), F.length), found,
                        lambda gap, m: F.struct(gap.alias("gap"), m["size"].alias("size"), m["part"].alias("part")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("out"))
-    placed = F.aggregate(F.filter(steps, lambda s: s["size"].isNotNull()), start, lambda a, s: F.struct(
+    placed = _walk(F.filter(steps, lambda s: s["size"].isNotNull()), _SPAN, lambda a, s: F.struct(
         (a["at"] + s["gap"] + s["size"]).alias("at"),
         F.when(s["part"] >= least, F.concat(a["out"], F.array(F.struct(
             (a["at"] + s["gap"]).alias("start"), (a["at"] + s["gap"] + s["size"]).alias("stop")))))
@@ -84,12 +112,18 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """The same rows and columns with every span of a secret replaced by a mark; spans that overlap get one mark."""
     found = find_secrets(docs.withColumn("_text", F.col(text).cast("string")), "_text")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    pieces = F.aggregate("secrets", start, lambda a, s: F.struct(
+
+    def cut(blocks: Column, start: Column, stop: Column) -> Column:
+        # Finding a place in a text takes longer the further back it is, so only the blocks around it are searched.
+        first = F.floor(start / _BLOCK).cast("int")
+        near = F.slice(blocks, first + 1, F.floor(stop / _BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start % _BLOCK + 1, stop - start)
+
+    blocks = F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+    pieces = _once(blocks, lambda b: _walk(F.col("secrets"), "array<string>", lambda a, s: F.struct(
         F.greatest(a["at"], s["stop"]).alias("at"),
-        F.when(s["start"] >= a["at"], F.concat(a["out"], F.array(
-            F.substring(F.col("_text"), a["at"] + 1, s["start"] - a["at"]), F.lit(REDACTED))))
-        .otherwise(a["out"]).alias("out")))
+        F.when(s["start"] >= a["at"], F.concat(a["out"], F.array(cut(b, a["at"], s["start"]), F.lit(REDACTED))))
+        .otherwise(a["out"]).alias("out"))))
     clean = found.withColumn("_pieces", pieces).withColumn("_clean", F.when(F.size("secrets") > 0, F.concat(
         F.array_join("_pieces.out", ""), F.expr("substring(_text, _pieces.at + 1)"))).otherwise(F.col("_text")))
     return clean.select(*[F.col("_clean").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
