@@ -30,6 +30,8 @@ TOP = 2000
 # A phrase goes if a longer one has at least this share (in percent) of its occurrences.
 COVERED = 80
 SHARD_BYTES = 4 << 20
+# Stored shards are written and read in groups of about so many bytes, whatever the size of a file.
+GROUP_BYTES = 8 << 20
 # A filter has about so many bits per entry, but never more than FILTER_BITS.
 BITS_PER_ENTRY, FILTER_BITS = 32, 1 << 27
 # Hashes leave a task in batches of so many.
@@ -73,6 +75,15 @@ def shards_of(docs: DataFrame, text: str = "text", language: str = "lang") -> Da
                        F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")).mapInArrow(coded, _SHARD)
 
 
+def _store_shards(spark: SparkSession, shards: DataFrame) -> DataFrame:
+    """The shards, stored so that a task holds few of them at a time.
+
+    Parquet looks at the size of what it holds only every 100 rows or more, which are hundreds of megabytes of shards.
+    """
+    return materialize(spark, shards, "word_shards", **{
+        "compression": "zstd", "parquet.block.size": str(GROUP_BYTES), "parquet.page.size.row.check.min": "1"})
+
+
 def _word_keys(lang: str, words: pa.Array) -> np.ndarray:
     """XXH64 of each word, changed by its language; the same as _word_key in Spark. The key of 0 is 0."""
     from xxhash import xxh64_intdigest
@@ -259,10 +270,9 @@ class Trie:
 
 def _exact_counts(spark: SparkSession, shards: DataFrame, candidates: DataFrame, max_words: int) -> DataFrame:
     """lang, phrase and a, the number of its occurrences, counted with one trie after another."""
-    parts = max(1, -(-candidates.count() // TRIE_PHRASES))
-    numbered = materialize(spark, candidates.select(
-        F.monotonically_increasing_id().alias("id"), "lang", "phrase",
-        F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)).alias("part")), "phrase_candidates")
+    stored = materialize(spark, candidates.select(F.monotonically_increasing_id().alias("id"), "lang", "phrase"), "phrase_candidates")
+    parts = max(1, -(-stored.count() // TRIE_PHRASES))
+    numbered = stored.withColumn("part", F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)))
     counts = []
     for part in range(parts):
         own = numbered.where(F.col("part") == part).select("id", "lang", "phrase").toArrow().combine_chunks()
@@ -292,7 +302,8 @@ def _exact_counts(spark: SparkSession, shards: DataFrame, candidates: DataFrame,
 
         sums = shards.mapInArrow(counted, "run long, counts binary").repartition("run").sortWithinPartitions("run")
         counts.append(materialize(spark, sums.mapInArrow(summed, "id long, a long"), "phrase_counts"))
-    return numbered.join(reduce(DataFrame.unionByName, counts), "id").select("lang", "phrase", "a")
+        trie.unpersist()
+    return stored.join(reduce(DataFrame.unionByName, counts), "id").select("lang", "phrase", "a")
 
 
 def _scored(phrases: DataFrame, known: DataFrame) -> DataFrame:
@@ -316,7 +327,7 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, text: str = "text", langu
     'und', null and empty texts have no words, and every repeated row counts.
     """
     marked = shards_of(docs, text, language).withColumn("mark", F.xxhash64(F.monotonically_increasing_id()))
-    shards = materialize(spark, marked, "word_shards", compression="zstd")
+    shards = _store_shards(spark, marked)
     every = shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")) \
         .groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("a"))
     totals = shards.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y).alias("n")) \

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from candela.llm import phrases as P
@@ -57,3 +59,14 @@ def test_equals_plain_counts(spark, seed, trie, top, monkeypatch):
 def test_no_texts(spark):
     assert P.mine_phrases(spark, spark.createDataFrame([], "text string, lang string")).count() == 0
     assert P.mine_phrases(spark, spark.createDataFrame([(None, None)], "text string, lang string")).count() == 0
+
+
+def test_a_task_holds_few_stored_shards(spark, monkeypatch):
+    monkeypatch.setattr(P, "SHARD_BYTES", 3000)
+    monkeypatch.setattr(P, "GROUP_BYTES", 40_000)
+    rng = random.Random(3)
+    docs = [("en", " ".join(f"w{rng.randrange(10**6)}" for _ in range(400))) for _ in range(80)]
+    shards = P._store_shards(spark, P.shards_of(spark.createDataFrame(docs, "lang string, text string").coalesce(1)))
+    files = [pq.ParquetFile(unquote(urlparse(f).path)).metadata for f in shards.inputFiles()]
+    rows = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(rows) == 80 and max(rows) < 30
