@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from candela.functions.parse import exact_mean
 from candela.operators import series as S
 from candela.operators import trades as T
-from candela.session import materialize, new_run_dir, use_utc
+from candela.session import new_run_dir, use_utc
 from candela.sources.sinks import write_table
 from candela.sources.tables import read_table
 
@@ -57,9 +56,7 @@ def bars_at_period(spark: SparkSession, data_dir: str,
     """Bars at each of the named periods, labelled period_id; trades are de-duplicated once."""
     for period in periods:
         T.parse_period(period)
-    trades = materialize(spark, load_trades(spark, data_dir, BAR_SOURCES), "bars_at_period")
-    return reduce(DataFrame.unionByName, [
-        T.bars_from_trades(trades, p).select(F.lit(p).alias("period_id"), "*") for p in periods])
+    return T.bars_at_periods(load_trades(spark, data_dir, BAR_SOURCES), periods)
 
 
 def daily_bars_from_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -138,3 +138,18 @@ def test_second_stage_reads_the_first_one(spark, quote_dir, tmp_path):
     assert sorted(r["idx"] for r in rows if r["symbol"] == "A") == [0, 1, 2, 3, 4]
     with pytest.raises(Exception, match="(?i)exist"):
         quotes.stage_then_convert_quote_files(spark, quote_dir, out)
+
+
+def test_bars_at_several_periods_share_one_shuffle(spark):
+    trades = spark.range(500).selectExpr(
+        "id AS trade_id", "concat('S', id % 3) AS symbol_id", "timestamp_seconds(1600000000 + id * 7777) AS ts",
+        "CAST(id % 11 AS DECIMAL(18,8)) AS price", "CAST(1 AS DECIMAL(28,8)) AS size")
+    periods = ["5MIN", "4HRS", "7DAY"]
+    bars = T.bars_at_periods(trades, periods)
+    found = sorted(map(tuple, bars.collect()))
+    final = bars._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("Exchange hashpartitioning" in line and "Reused" not in line for line in final.splitlines()) == 1
+    assert found == sorted((p, *row) for p in periods for row in T.bars_from_trades(trades, p).collect())
+    odd = ["5DAY", "3MTH"]
+    assert sorted(map(tuple, T.bars_at_periods(trades, odd).collect())) == \
+        sorted((p, *row) for p in odd for row in T.bars_from_trades(trades, p).collect())
