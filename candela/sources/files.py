@@ -57,7 +57,8 @@ def _csv_fields(line: Column, width: int) -> Column:
     """The first `width` fields of a CSV line as an array; empty ones are null."""
     names = [f"_{i}" for i in range(width)]
     parsed = F.from_csv(F.substring_index(line, ",", MAX_FIELDS), F.lit(", ".join(f"{n} string" for n in names)), _CSV)
-    return F.array(*[F.nullif(parsed[n], F.lit("")) for n in names])
+    # Inside transform the line is parsed once; taken field by field, it would be parsed anew for each.
+    return F.transform(F.array(parsed), lambda fields: F.array(*[F.nullif(fields[n], F.lit("")) for n in names]))[0]
 
 
 def scan_csv_lines(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:

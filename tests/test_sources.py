@@ -297,3 +297,11 @@ def test_line_files_round_trip_and_leave_others_alone(spark, scratch):
     sinks.write_line_files(table.where("line_no = 1 and source_file = '007'"), f"{scratch}/f", headers)
     back = files.scan_csv_lines(spark, f"{scratch}/f", headers).collect()
     assert sorted(map(tuple, back), key=str) == [("007", 1, " a ", None), ("x é.csv", 1, "one two", "2"), ("x é.csv", 2, None, None)]
+
+
+def test_a_csv_line_is_parsed_once(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('a,b,c\n1,"2,5",\n')
+    lines = files.scan_csv_lines(spark, str(tmp_path), {c: c for c in "abc"})
+    assert [tuple(r) for r in lines.collect()] == [("x.csv", 1, "1", "2,5", None)]
+    # Once in the lines, once in the headers.
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") <= 2
